@@ -24,12 +24,13 @@ def number_rows(df: DataFrame, order_cols: Sequence[str | Column], start: int =
                 key_col: str = "key", partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` = ``start + 1, start + 2, ...`` following ``order_cols``.
 
-    The order columns should form a unique key; the result is then independent
-    of how the input is partitioned.
+    Columns given by name sort ascending with nulls last. The order columns
+    should form a unique key; the result is then independent of how the input
+    is partitioned.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = materialize(ranged)
