@@ -13,6 +13,7 @@ one regular expression.
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 
 from pyspark.sql import Column
@@ -50,7 +51,9 @@ def fold_accents(c: Column, map_d_stroke: bool = False) -> Column:
     """
     src, dst, multi, keys = _fold_tables()
     x = F.translate(c, "Đđ", "Dd") if map_d_stroke else c
-    mapping = F.create_map(*[F.lit(v) for kv in multi.items() for v in kv])
+    # One JSON literal parsed into a map: the optimizer folds it into a single
+    # constant, and the expression stays small to build and analyse.
+    mapping = F.from_json(F.lit(json.dumps(multi, ensure_ascii=False)), "map<string,string>")
     expanded = F.array_join(
         F.transform(F.regexp_extract_all(x, F.lit("(?s)."), 0),
                     lambda ch: F.coalesce(F.try_element_at(mapping, ch), ch)),

@@ -148,10 +148,20 @@ def catalog_model(catalog: DataFrame, n_titles: int | None = None, min_df: int =
     return vocab, weights, grams
 
 
+def keyword_map(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
+    """``(keyword, keyword_slug)`` for every distinct raw keyword (a missing one slugs as ``none``).
+
+    Keywords repeat heavily, so they are de-duplicated (map-side first) before
+    any text work; each distinct text is slugged once.
+    """
+    kws = log.select(F.col(keyword_col).alias("keyword")).distinct()
+    return kws.select("keyword", slugify(F.col("keyword"), null_as="None").alias("keyword_slug"))
+
+
 def keyword_slugs(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
-    """Distinct non-empty keyword slugs (a missing keyword slugs as ``none``)."""
-    s = slugify(F.col(keyword_col), null_as="None").alias("keyword_slug")
-    return log.select(s).where(F.col("keyword_slug") != "").distinct()
+    """Distinct non-empty keyword slugs."""
+    return keyword_map(log, keyword_col).where(F.col("keyword_slug") != "") \
+        .select("keyword_slug").distinct()
 
 
 def match_keywords(slugs: DataFrame, catalog: DataFrame, threshold: float = THRESHOLD,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import date_key_of, event_time
 from ..functions.rules import fill_guest_id
-from ..functions.text import slugify, split_pair
-from ..operators.matching import NOT_MATCHED, match_keywords
+from ..functions.text import split_pair
+from ..operators.matching import NOT_MATCHED, keyword_map, match_keywords
 
 
 def in_day_searches(log: DataFrame) -> DataFrame:
@@ -28,28 +28,29 @@ def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | No
     ``log`` may hold one day or many; each row is kept only on its own day.
     Guest ids are filled, keywords slugged (a missing keyword becomes ``none``),
     rows with an empty slug dropped, and every distinct slug matched once.
-    A precomputed ``match`` (from :func:`match_keywords`) may be passed in.
+    Text work runs on distinct keywords only; the events then meet a
+    keyword-to-title map in a single join. A precomputed ``match`` (from
+    :func:`match_keywords`) may be passed in.
     """
-    rows = (in_day_searches(log)
-            .select(F.col("eventid").alias("event_id"), F.col("datetime").alias("date_log"),
-                    fill_guest_id(F.col("user_id")).alias("user_id"),
-                    F.col("keyword").alias("original_keyword"), "category", "proxy_isp", "platform",
-                    F.col("networkType").alias("networktype"), "action",
-                    F.col("userPlansMap").alias("userplansmap"),
-                    date_key_of(F.col("datetime")).alias("date_key"),
-                    slugify(F.col("keyword"), null_as="None").alias("original_keyword_slug"))
-            .where(F.col("original_keyword_slug") != ""))
+    day_rows = in_day_searches(log)
+    rows = day_rows.select(
+        F.col("eventid").alias("event_id"), F.col("datetime").alias("date_log"),
+        fill_guest_id(F.col("user_id")).alias("user_id"),
+        F.col("keyword").alias("original_keyword"), "category", "proxy_isp", "platform",
+        F.col("networkType").alias("networktype"), "action",
+        F.col("userPlansMap").alias("userplansmap"),
+        date_key_of(F.col("datetime")).alias("date_key"))
+    kw = keyword_map(day_rows).where(F.col("keyword_slug") != "")
     if match is None:
-        slugs = rows.select(F.col("original_keyword_slug").alias("keyword_slug")).distinct()
-        match = match_keywords(slugs, catalog, n_titles=n_titles)
+        match = match_keywords(kw.select("keyword_slug").distinct(), catalog, n_titles=n_titles)
     m = match.where(F.col("matched")).select(
-        F.col("keyword_slug").alias("original_keyword_slug"),
-        F.col("genres").alias("m_genres"), F.col("title").alias("m_title"),
+        "keyword_slug", F.col("genres").alias("m_genres"), F.col("title").alias("m_title"),
         F.col("title_slug").alias("m_slug"), F.col("title_id").alias("m_id"))
-    out = rows.join(m, "original_keyword_slug", "left")
+    kwm = kw.join(m, "keyword_slug", "left").withColumnRenamed("keyword_slug", "original_keyword_slug")
+    out = rows.join(kwm, rows["original_keyword"].eqNullSafe(kwm["keyword"]))
     hit = F.col("m_id").isNotNull()
     out = out.select(
-        *[c for c in rows.columns if c != "original_keyword_slug"], "original_keyword_slug",
+        *[rows[c] for c in rows.columns], "original_keyword_slug",
         F.when(hit, F.col("m_genres")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_category"),
         F.when(hit, F.col("m_title")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_normalized"),
         F.when(hit, F.col("m_slug")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_normalized_slug"))
