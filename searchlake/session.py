@@ -66,12 +66,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/searchlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df, name: str = "stage"):
+    """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, and read it back.
 
-    The rows are written to the shared checkpoint folder, so later stages that
-    reuse them neither recompute the plan nor depend on executors that may be
-    lost.
+    Later stages that reuse the rows neither recompute the plan nor depend on
+    executors that may be lost, readers prune columns, and the planner sees
+    the stored size when it chooses join strategies.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
