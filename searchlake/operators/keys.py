@@ -20,20 +20,32 @@ from ..session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
+# Up to this many rows, numbering in one task costs less than sampling range
+# bounds and computing partition offsets; beyond it the rows are spread out.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def number_rows(df: DataFrame, order_cols: Sequence[str | Column], start: int = 0,
-                key_col: str = "key", partitions: int | None = None) -> DataFrame:
+                key_col: str = "key", partitions: int | None = None,
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``key_col`` = ``start + 1, start + 2, ...`` following ``order_cols``.
 
     Columns given by name sort ascending with nulls last. The order columns
     should form a unique key; the result is then independent of how the input
-    is partitioned.
+    is partitioned. The rows are stored once; when their count is within
+    ``single_task_rows`` they are numbered by one ordered window, otherwise by
+    the range-partitioned method, so no task ever holds more than that bound
+    or one range partition.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = materialize(ranged)
+    staged = materialize(df, "numbering")
+    if staged.count() <= single_task_rows:
+        return staged.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(*cols))).cast("long"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (staged.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                    .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "numbering_ranged")
     pid = F.shiftright(F.col("_mid"), 33).alias("_pid")
     sizes = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
