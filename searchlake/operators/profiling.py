@@ -28,12 +28,11 @@ def late_events(log: DataFrame) -> DataFrame:
 def duplicate_event_ids(log: DataFrame) -> DataFrame:
     """Event ids seen more than once, with how many distinct whole-row versions they carry.
 
-    Versions are counted on a hash of the whole row (nulls hash alike), after
-    identical rows are combined map-side.
+    Identical rows are combined map-side first (grouping on every column,
+    nulls equal), so only one row per id and version crosses the shuffle.
     """
-    whole = F.xxhash64(*[F.col(c) for c in schemas.RAW_COLUMNS])
     per_version = log.where(F.col("eventid").isNotNull()) \
-                     .groupBy("eventid", whole.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
+                     .groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_version.groupBy("eventid").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.where(F.col("rows") > 1).select(
         "eventid", F.col("rows").cast("long"), F.col("versions").cast("long"),

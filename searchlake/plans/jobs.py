@@ -206,11 +206,11 @@ def plan_spell_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     closed = b.groupBy(F.col("last_effective_date").alias("day")).agg(F.count(F.lit(1)).alias("closed"))
     # Each open spell counts on every window day it covers; the days are
     # generated per spell rather than joined against the calendar.
-    active = b.where(F.col("is_effective") == 1).select(F.explode(F.sequence(
-        F.greatest("first_effective_date", F.lit(first)),
-        F.least("recent_effective_date", F.lit(last)))).alias("day"))
-    active = active.where(F.col("day").between(F.lit(first), F.lit(last))) \
-                   .groupBy("day").agg(F.count(F.lit(1)).alias("active_end"))
+    lo = F.greatest("first_effective_date", F.lit(first))
+    hi = F.least("recent_effective_date", F.lit(last))
+    active = b.where((F.col("is_effective") == 1) & (lo <= hi)) \
+              .select(F.explode(F.sequence(lo, hi)).alias("day")) \
+              .groupBy("day").agg(F.count(F.lit(1)).alias("active_end"))
     out = days.join(opened, "day", "left").join(closed, "day", "left").join(active, "day", "left")
     return out.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                for c in ["opened", "closed", "active_end"]])
