@@ -81,16 +81,6 @@ def tfidf_weights(doc_grams: DataFrame, vocabulary: DataFrame, doc_col: str) ->
     return raw.select(doc_col, "gram", (F.col("raw") / norm).alias("weight"))
 
 
-def _vectors(weights: DataFrame, doc_col: str) -> DataFrame:
-    return weights.groupBy(doc_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("gram", "weight"))).alias("vec"))
-
-
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.map_entries(a), F.lit(0.0),
-                       lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(b, e["key"]), F.lit(0.0)))
-
-
 def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: DataFrame,
                 slack: float = _BOUND_SLACK) -> DataFrame:
     """Best title per query: ``(query, title_id, title_slug, score)``.
@@ -110,12 +100,14 @@ def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: Data
                    F.sum(F.col("weight") * F.col("max_weight")).over(suffix).alias("rest_bound"))
 
     tw = title_weights.select("title_id", "gram")
-    qvec = _vectors(query_weights, "query").withColumnRenamed("vec", "qvec")
-    tvec = _vectors(title_weights, "title_id").withColumnRenamed("vec", "tvec")
+    qw = query_weights.select("query", "gram", F.col("weight").alias("wq"))
+    tws = title_weights.select("title_id", "gram", F.col("weight").alias("wt"))
 
     def score(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(qvec, "query").join(tvec, "title_id")
-                     .select("query", "title_id", _dot(F.col("tvec"), F.col("qvec")).alias("dot")))
+        # Each pair meets its title's grams (a short list) and looks up the
+        # query weight of each; the cost per pair follows the title's length.
+        return (pairs.join(tws, "title_id").join(qw, ["query", "gram"])
+                     .groupBy("query", "title_id").agg(F.sum(F.col("wq") * F.col("wt")).alias("dot")))
 
     seeds = qg.where(F.col("pos") == 1).join(tw, "gram").select("query", "title_id").distinct()
     lower = score(seeds).groupBy("query").agg(F.max("dot").alias("lower"))
