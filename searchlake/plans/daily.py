@@ -49,9 +49,27 @@ PRIOR_TABLES = {"dim_subscription": "prior_subscriptions", "dim_user": "prior_us
                 "bridge_user_plan": "prior_plan_spells"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's partition folders (``column=value``), read from the file listing.
+
+    A metadata call: no rows are read, and the list has one entry per load.
+    """
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    prefix = column + "="
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
 
 @dataclass
@@ -76,16 +94,11 @@ class Warehouse:
         """
         schema = STATE_TABLES[name]
         path = self.state_path(name)
-        if _exists(self.spark, path):
-            states = self.spark.read.parquet(path)
-            cond = F.lit(True)
-            if as_of:
-                cond = F.col("load_date") <= F.lit(as_of)
-            if before:
-                cond = cond & (F.col("load_date") < F.lit(before))
-            latest = states.where(cond).agg(F.max("load_date")).first()[0]
-            if latest is not None:
-                return schemas.conform(states.where(F.col("load_date") == F.lit(latest)), schema)
+        loads = [d for d in partition_values(self.spark, path, "load_date")
+                 if (as_of is None or d <= as_of) and (before is None or d < before)]
+        if loads:
+            rows = self.spark.read.parquet(path).where(F.col("load_date") == F.lit(loads[-1]).cast("date"))
+            return schemas.conform(rows, schema)
         if name in PRIOR_TABLES:
             return schemas.conform(read_table(self.spark, self.raw_root, PRIOR_TABLES[name]), schema)
         return self.spark.createDataFrame([], schema)
