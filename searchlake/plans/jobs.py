@@ -31,6 +31,11 @@ from .star import dim_date as _dim_date
 _STARS: dict[tuple, Star] = {}
 
 
+def clear_cache() -> None:
+    """Forget the shared stars, so the next job rebuilds from the input tables."""
+    _STARS.clear()
+
+
 def star(spark: SparkSession, root: str, touch_expired: bool = False, as_of: str | None = None) -> Star:
     """The shared :class:`Star` of ``root`` for this session."""
     key = (id(spark), spark.sparkContext.applicationId, root, touch_expired, as_of)
@@ -71,13 +76,13 @@ def reconcile_landing_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_searches_day(spark: SparkSession, root: str) -> DataFrame:
-    """Silver searches of every day, written per day (``date_key`` partitions) and read back."""
-    return _store(star(spark, root).searches, "silver_searches", partition_by="date_key")
+    """Silver searches of every day, stored per day (``date_key`` partitions)."""
+    return star(spark, root).searches
 
 
 def user_plans_day(spark: SparkSession, root: str) -> DataFrame:
-    """Silver plan entries of every day, written per day and read back."""
-    return _store(star(spark, root).plans, "silver_user_plans", partition_by="date_log")
+    """Silver plan entries of every day, stored per day (``date_log`` partitions)."""
+    return star(spark, root).plans
 
 
 def keyword_title_match(spark: SparkSession, root: str) -> DataFrame:
@@ -226,18 +231,18 @@ def dimension_as_of(spark: SparkSession, root: str, as_of: str | None = None) ->
 # ---- marts -------------------------------------------------------------------
 
 def mart_search_base(spark: SparkSession, root: str) -> DataFrame:
-    return _store(star(spark, root).mart_search_base, "dmt_search_event_base")
+    """The search mart, stored whole as a table."""
+    return star(spark, root).mart_search_base
 
 
 def mart_search_category(spark: SparkSession, root: str) -> DataFrame:
-    return _store(star(spark, root).mart_search_category, "dmt_search_event_category")
+    """The genre mart, stored whole as a table."""
+    return star(spark, root).mart_search_category
 
 
 def mart_plan_month(spark: SparkSession, root: str) -> DataFrame:
-    stored = _store(star(spark, root).mart_plan_month.withColumn(
-        "_m", F.to_date(F.concat(F.lit("01/"), F.col("monthly_date_key")), "dd/MM/yyyy")),
-        "dmt_search_event_plan")
-    return stored.orderBy("_m", "plan_name", "plan_type").drop("_m")
+    """The plan-month mart, stored whole, in month and plan order."""
+    return star(spark, root).mart_plan_month
 
 
 def user_months(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,9 @@ the bridge is rebuilt from runs of consecutive observed days; each equals the
 day-by-day result (see :mod:`searchlake.plans.daily`, which applies one day at
 a time and is tested against this).
 
-Large intermediate tables are materialised with checkpoints in the shared
-checkpoint folder, so every consumer reuses them and lost executors never force
-a recomputation from the raw log.
+Silver tables (partitioned by day), dimensions, bridge, fact and marts are
+stored as Parquet tables in the shared checkpoint folder, so every consumer
+reuses them and lost executors never force a recomputation from the raw log.
 """
 
 from __future__ import annotations
@@ -88,11 +88,12 @@ class Star:
     @cached_property
     def searches(self) -> DataFrame:
         """Normalised searches of every landing day, each on its own day."""
-        return materialize(normalize_searches(self.raw_log, self.catalog, match=self.keyword_match))
+        return materialize(normalize_searches(self.raw_log, self.catalog, match=self.keyword_match),
+                           "silver_searches", partition_by="date_key")
 
     @cached_property
     def plans(self) -> DataFrame:
-        return materialize(user_plans(self.raw_log))
+        return materialize(user_plans(self.raw_log), "silver_user_plans", partition_by="date_log")
 
     # ---- dimensions ---------------------------------------------------
     @cached_property
@@ -143,12 +144,17 @@ class Star:
     @cached_property
     def mart_search_base(self) -> DataFrame:
         return materialize(mart_search_base(self.fact, self.dim_date, self.dim_platform,
-                                            self.dim_network, self.dim_category, self.bridge))
+                                            self.dim_network, self.dim_category, self.bridge),
+                           "dmt_search_event_base")
 
     @cached_property
     def mart_search_category(self) -> DataFrame:
-        return materialize(mart_search_category(self.mart_search_base))
+        return materialize(mart_search_category(self.mart_search_base), "dmt_search_event_category")
 
     @cached_property
     def mart_plan_month(self) -> DataFrame:
-        return mart_plan_month(self.fact, self.dim_date, self.bridge, self.dim_subscription)
+        """Stored whole; read back in month, plan name and type order."""
+        stored = materialize(mart_plan_month(self.fact, self.dim_date, self.bridge, self.dim_subscription),
+                             "dmt_search_event_plan")
+        month = F.to_date(F.concat(F.lit("01/"), F.col("monthly_date_key")), "dd/MM/yyyy")
+        return stored.orderBy(month, "plan_name", "plan_type")

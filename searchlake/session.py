@@ -66,14 +66,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/searchlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", partition_by: str | None = None):
     """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, and read it back.
 
     Later stages that reuse the rows neither recompute the plan nor depend on
-    executors that may be lost, readers prune columns, and the planner sees
-    the stored size when it chooses join strategies.
+    executors that may be lost, readers prune columns (and partitions, with
+    ``partition_by``), and the planner sees the stored size when it chooses
+    join strategies.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
