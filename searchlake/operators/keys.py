@@ -32,18 +32,18 @@ def number_rows(df: DataFrame, order_cols: Sequence[str | Column], start: int =
 
     Columns given by name sort ascending with nulls last. The order columns
     should form a unique key; the result is then independent of how the input
-    is partitioned. The rows are stored once; when their count is within
-    ``single_task_rows`` they are numbered by one ordered window, otherwise by
-    the range-partitioned method, so no task ever holds more than that bound
-    or one range partition.
+    is partitioned. When the row count is within ``single_task_rows`` the rows
+    are numbered by one ordered window; otherwise they are range-partitioned,
+    stored once so the order is fixed, and offset per partition, so no task
+    ever holds more than that bound or one range partition.
     """
     spark = df.sparkSession
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
-    staged = materialize(df, "numbering")
-    if staged.count() <= single_task_rows:
-        return staged.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(*cols))).cast("long"))
+    if df.count() <= single_task_rows:
+        # A total order over a unique key: recomputing the rows gives the same keys.
+        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (staged.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
                     .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = materialize(ranged, "numbering_ranged")
     pid = F.shiftright(F.col("_mid"), 33).alias("_pid")
