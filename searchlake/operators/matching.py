@@ -156,22 +156,30 @@ def keyword_slugs(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
         .select("keyword_slug").distinct()
 
 
+def fit_catalog(catalog: DataFrame, n_titles: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fitted catalog side, stored once: ``(vocabulary, title_weights)``.
+
+    Both feed several joins; storing them keeps each from being recomputed per
+    branch and lets a daily load reuse the fit while the catalog is unchanged.
+    """
+    vocab, tweights, _ = catalog_model(catalog, n_titles)
+    return materialize(vocab, "vocabulary"), materialize(tweights, "title_weights")
+
+
 def match_keywords(slugs: DataFrame, catalog: DataFrame, threshold: float = THRESHOLD,
-                   n_titles: int | None = None) -> DataFrame:
+                   n_titles: int | None = None,
+                   fitted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Nearest catalog title for every keyword slug.
 
     Returns ``keyword_slug, title_id, title, title_slug, score, matched,
     genres`` with one row per input slug; a slug sharing no gram with any title
     has null title columns and score 0. ``genres`` is the matched title's
-    normalised genre list (null when there is no title).
+    normalised genre list (null when there is no title). ``fitted`` is a
+    :func:`fit_catalog` result for this catalog, if already computed.
     """
-    vocab, tweights, _ = catalog_model(catalog, n_titles)
-    # Both sides feed several joins below; materialising them once keeps each
-    # from being recomputed per branch and cuts the lineage.
-    vocab = materialize(vocab)
-    tweights = materialize(tweights)
+    vocab, tweights = fitted if fitted is not None else fit_catalog(catalog, n_titles)
     qdocs = slugs.select(F.col("keyword_slug").alias("query"), F.col("keyword_slug").alias("slug"))
-    qweights = materialize(tfidf_weights(char_ngrams(qdocs, "query", "slug"), vocab, "query"))
+    qweights = materialize(tfidf_weights(char_ngrams(qdocs, "query", "slug"), vocab, "query"), "query_weights")
     titles = catalog.select(F.col("_id").alias("title_id"), F.col("slug").alias("title_slug"),
                             F.col("title"), normalize_genres(F.col("genres")).alias("genres"))
     best = cosine_top1(qweights, tweights, titles.select("title_id", "title_slug"))

@@ -31,6 +31,7 @@ from ..operators import bridge as br
 from ..operators import dimensions as dims
 from ..operators.facts import fact_rows, new_fact_rows
 from ..operators.keys import registry_entry, upsert_registry
+from ..operators.matching import fit_catalog
 from ..operators.users import backfill_users, upsert_users
 from ..session import scratch_path
 from ..sources.tables import read_or_empty, read_table, write_day_partitions
@@ -79,6 +80,17 @@ class Warehouse:
     spark: SparkSession
     raw_root: str
     path: str
+    _fitted: tuple | None = None
+
+    def fitted_catalog(self, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The catalog's fitted matcher model, computed once per warehouse object.
+
+        A warehouse object serves one catalog version; build a new one when
+        the catalog changes.
+        """
+        if self._fitted is None:
+            self._fitted = fit_catalog(catalog)
+        return self._fitted
 
     def table(self, *parts: str) -> str:
         return "/".join([self.path.rstrip("/"), *parts])
@@ -144,7 +156,7 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
     write_day_partitions(raw, wh.table("bronze", "search_log"), "log_date")
     bronze = spark.read.schema(schemas.SEARCH_LOG).parquet(wh.table("bronze", "search_log")).where(in_batch)
 
-    searches = normalize_searches(bronze, catalog)
+    searches = normalize_searches(bronze, catalog, fitted=wh.fitted_catalog(catalog))
     write_day_partitions(searches, wh.table("silver", "searches"), "date_key")
     searches = spark.read.schema(schemas.NORMALIZED_SEARCHES).parquet(wh.table("silver", "searches")) \
                     .where(F.col("date_key").isin(etl_dates))

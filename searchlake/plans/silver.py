@@ -22,7 +22,7 @@ def in_day_searches(log: DataFrame) -> DataFrame:
 
 
 def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | None = None,
-                       n_titles: int | None = None) -> DataFrame:
+                       n_titles: int | None = None, fitted=None) -> DataFrame:
     """Clean searches and attach the matched title, its slug and its normalised genres.
 
     ``log`` may hold one day or many; each row is kept only on its own day.
@@ -30,7 +30,8 @@ def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | No
     rows with an empty slug dropped, and every distinct slug matched once.
     Text work runs on distinct keywords only; the events then meet a
     keyword-to-title map in a single join. A precomputed ``match`` (from
-    :func:`match_keywords`) may be passed in.
+    :func:`match_keywords`) or a fitted catalog (from ``fit_catalog``) may be
+    passed in.
     """
     day_rows = in_day_searches(log)
     rows = day_rows.select(
@@ -42,7 +43,8 @@ def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | No
         date_key_of(F.col("datetime")).alias("date_key"))
     kw = keyword_map(day_rows).where(F.col("keyword_slug") != "")
     if match is None:
-        match = match_keywords(kw.select("keyword_slug").distinct(), catalog, n_titles=n_titles)
+        match = match_keywords(kw.select("keyword_slug").distinct(), catalog, n_titles=n_titles,
+                               fitted=fitted)
     m = match.where(F.col("matched")).select(
         "keyword_slug", F.col("genres").alias("m_genres"), F.col("title").alias("m_title"),
         F.col("title_slug").alias("m_slug"), F.col("title_id").alias("m_id"))

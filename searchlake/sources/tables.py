@@ -89,3 +89,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def normalize_headers(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Lower-case and strip every column name, then apply ``renames`` (old name to new)."""
+    out = df.toDF(*[c.strip().lower() for c in df.columns])
+    return out.withColumnsRenamed(renames) if renames else out
