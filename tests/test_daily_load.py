@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from searchlake.plans.daily import Warehouse, load_day, load_days
+from searchlake.plans.daily import Warehouse, load_day, load_days, user_day_batches, users_as_of
 from searchlake.plans.star import Star
 from searchlake.session import scratch_path
+from searchlake.sources.tables import read_table
 
 
 def rows(df, drop=()):
@@ -28,6 +29,16 @@ def test_three_daily_loads_equal_one_pass(spark, data_dir):
         assert rows(wh.read_state(name, as_of=as_of)) == rows(expected), name
     assert rows(wh.fact()) == rows(st.fact)
 
+    # Each day's dated user state equals the as-of rebuild from the day batches,
+    # and stays readable after later days are loaded.
+    batches = user_day_batches(st.searches)
+    prior = read_table(spark, root, "prior_users")
+    for d in days:
+        iso = f"{d[:4]}-{d[4:6]}-{d[6:]}"
+        assert rows(wh.read_state("dim_user", as_of=iso)) == rows(users_as_of(prior, batches, iso)), d
+    before_first = "2000-01-01"
+    assert rows(wh.read_state("dim_user", as_of=before_first)) == rows(prior)
+
     # Reloading a day adds no fact rows with an id.
     before = wh.fact().where(F.col("event_id").isNotNull()).count()
     load_days(wh, [days[-1]])
