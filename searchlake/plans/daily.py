@@ -29,6 +29,7 @@ from ..functions.dates import event_time
 from ..functions.rules import classify_user
 from ..operators import bridge as br
 from ..operators import dimensions as dims
+from ..operators import quality
 from ..operators.facts import fact_rows, new_fact_rows
 from ..operators.keys import registry_entry, upsert_registry
 from ..operators.matching import fit_catalog
@@ -124,6 +125,32 @@ class Warehouse:
         return read_or_empty(self.spark, self.table("gold", "fact"), schemas.FACT_SEARCH)
 
 
+class LandingMismatch(RuntimeError):
+    """The landed day differs from its source rows."""
+
+
+def land_days(wh: Warehouse, raw: DataFrame, etl_dates: list[str]) -> DataFrame:
+    """Land the raw rows of ``etl_dates`` into bronze, replacing those day partitions, and reconcile.
+
+    The landed partitions are compared with the source as multisets (counts
+    per day and rows in both directions); a difference raises
+    :class:`LandingMismatch`. Returns the landed rows of those days.
+    """
+    spark = wh.spark
+    in_batch = F.col("log_date").isin(etl_dates)
+    path = wh.table("bronze", "search_log")
+    write_day_partitions(raw, path, "log_date")
+    bronze = spark.read.schema(schemas.SEARCH_LOG).parquet(path).where(in_batch) \
+                  .select(*schemas.RAW_COLUMNS)
+    counts = quality.reconcile_counts(raw, bronze, "log_date").where(~F.col("equal"))
+    if not counts.isEmpty():
+        raise LandingMismatch(f"row counts differ: {counts.collect()}")
+    diff = quality.reconcile_rows(raw, bronze, schemas.RAW_COLUMNS).limit(5)
+    if not diff.isEmpty():
+        raise LandingMismatch(f"rows differ: {diff.collect()}")
+    return bronze
+
+
 def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = None,
               touch_expired: bool = False, publish=None, raw: DataFrame | None = None) -> DataFrame:
     """Apply consecutive landing days (``yyyyMMdd``, oldest first) to every table of the warehouse.
@@ -153,8 +180,7 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
     else:
         raw = schemas.conform(raw, schemas.SEARCH_LOG).where(in_batch)
 
-    write_day_partitions(raw, wh.table("bronze", "search_log"), "log_date")
-    bronze = spark.read.schema(schemas.SEARCH_LOG).parquet(wh.table("bronze", "search_log")).where(in_batch)
+    bronze = land_days(wh, raw, etl_dates)
 
     searches = normalize_searches(bronze, catalog, fitted=wh.fitted_catalog(catalog))
     write_day_partitions(searches, wh.table("silver", "searches"), "date_key")
