@@ -284,3 +284,70 @@ SELECT CAST(rank AS INTEGER) AS rank, user_id, searches FROM (
          count(*) OVER () AS n
   FROM (SELECT user_id, count(*) AS searches FROM base WHERE user_state_at_search = 'noplan' GROUP BY user_id))
 WHERE rank <= ceil(0.3 * n)""")
+
+LATE_EVENTS_SQL = """
+SELECT log_date, substr(datetime, 1, 10) AS event_date,
+       CAST(date_diff('day', strptime(log_date, '%Y%m%d')::DATE, TRY_CAST(substr(datetime, 1, 10) AS DATE))
+            AS INTEGER) AS days_off,
+       count(*) AS rows
+FROM search_log
+WHERE datetime IS NULL OR replace(substr(datetime, 1, 10), '-', '') <> log_date
+GROUP BY 1, 2"""
+
+MALFORMED_PLAN_ENTRIES_SQL = """
+SELECT log_date, eventid, user_id, item, reason FROM (
+  SELECT *, CASE WHEN item IS NULL OR NOT contains(item, ':') THEN 'no_separator'
+                 WHEN trim(split_part(item, ':', 1)) = '' THEN 'empty_name'
+                 WHEN trim(split_part(item, ':', 2)) = '' THEN 'empty_type'
+                 WHEN len(string_split(item, ':')) > 2 THEN 'extra_pieces' END AS reason
+  FROM (SELECT log_date, eventid, user_id, unnest(userPlansMap) AS item
+        FROM search_log WHERE userPlansMap IS NOT NULL))
+WHERE reason IS NOT NULL"""
+
+_PROFILED = ["eventid", "datetime", "user_id", "keyword", "category", "proxy_isp", "platform", "networkType",
+             "action"]
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT log_date, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE trim({c}, ' ') = '') AS blanks FROM search_log GROUP BY log_date"""
+     for c in _PROFILED]
+    + ["""SELECT log_date, 'userPlansMap' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE userPlansMap IS NULL) AS nulls,
+       count(*) FILTER (WHERE len(userPlansMap) = 0) AS blanks FROM search_log GROUP BY log_date"""])
+
+CATALOG_GENRE_NORMALIZE_SQL = """
+SELECT _id, array_to_string(l, '; ') AS genres_normalized, len(l)::INTEGER AS genre_count FROM (
+  SELECT _id, list_filter(list_transform(regexp_split_to_array(genres, '[|,/;]'), lambda x: trim(x)),
+                          lambda x: length(x) > 0) AS l
+  FROM title_catalog)"""
+
+DUPLICATE_EVENT_IDS_SQL = """
+SELECT eventid, count(*) AS rows,
+       count(DISTINCT (log_date, datetime, user_id, keyword, category, proxy_isp, platform, networkType, action,
+                       userPlansMap)) AS versions,
+       count(DISTINCT (log_date, datetime, user_id, keyword, category, proxy_isp, platform, networkType, action,
+                       userPlansMap)) > 1 AS conflicting
+FROM search_log WHERE eventid IS NOT NULL GROUP BY eventid HAVING count(*) > 1"""
+
+ATTRIBUTE_CLASSIFY_SQL = """
+SELECT platform, proxy_isp, networkType,
+  CASE WHEN lower(trim(platform)) IN ('android', 'ios') THEN 'mobile'
+       WHEN contains(lower(trim(platform)), 'smart') THEN 'smarttv'
+       WHEN contains(lower(trim(platform)), 'ottbox') THEN 'ottbox'
+       WHEN contains(lower(trim(platform)), 'web') THEN 'web' ELSE 'others' END AS device_type,
+  CASE WHEN lower(trim(networkType)) = 'wifi' THEN 'wifi'
+       WHEN lower(trim(networkType)) IN ('ethernet', 'cab') THEN 'ethernet'
+       WHEN lower(trim(networkType)) IN ('3g', '4g', '5g', 'wwan') THEN 'cellular'
+       WHEN contains(lower(trim(networkType)), 'tethering') THEN 'tethering'
+       WHEN lower(trim(networkType)) = 'no_internet' THEN 'no_internet' ELSE 'others' END AS network_type,
+  CASE WHEN lower(trim(proxy_isp)) IN ('cmc', 'fpt', 'hanot telecom', 'htvc', 'mobipone', 'netnam', 'sctv', 'spt',
+                                       'viettel', 'vinaphone', 'vnpt', 'vtc') THEN 'local'
+       WHEN lower(trim(proxy_isp)) IN ('akamai', 'alibaba', 'amazon', 'aws', 'azure', 'cloudflare', 'digitalocean',
+                                       'fastly', 'gcp', 'google', 'ibm', 'linode', 'microsoft', 'oracle', 'ovh')
+       THEN 'international' ELSE 'unknown' END AS isp_group,
+  count(*) AS rows
+FROM search_log GROUP BY platform, proxy_isp, networkType"""
+
+CATALOG_DUPLICATE_SLUGS_SQL = """
+SELECT slug, count(DISTINCT _id) AS titles, list_sort(list(DISTINCT _id)) AS ids
+FROM title_catalog GROUP BY slug HAVING count(DISTINCT _id) > 1"""

@@ -30,6 +30,13 @@ CASES = [
     ("top_keywords", jobs.top_keywords, sql.TOP_KEYWORDS_SQL),
     ("daily_active_users", jobs.daily_active_users, sql.DAILY_ACTIVE_USERS_SQL),
     ("ready_to_convert_users", jobs.ready_to_convert_users, sql.READY_TO_CONVERT_USERS_SQL),
+    ("late_events_report", jobs.late_events_report, sql.LATE_EVENTS_SQL),
+    ("malformed_plan_entries", jobs.malformed_plan_entries, sql.MALFORMED_PLAN_ENTRIES_SQL),
+    ("raw_null_profile", jobs.raw_null_profile, sql.RAW_NULL_PROFILE_SQL),
+    ("catalog_genre_normalize", jobs.catalog_genre_normalize, sql.CATALOG_GENRE_NORMALIZE_SQL),
+    ("duplicate_event_ids", jobs.duplicate_event_ids, sql.DUPLICATE_EVENT_IDS_SQL),
+    ("attribute_classify", jobs.attribute_classify, sql.ATTRIBUTE_CLASSIFY_SQL),
+    ("catalog_duplicate_slugs", jobs.catalog_duplicate_slugs, sql.CATALOG_DUPLICATE_SLUGS_SQL),
 ]
 
 
@@ -40,7 +47,9 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name, job, query):
     assert compare(job(spark, root), query, root) == []
 
 
-ODD_CASES = ["keyword_title_match", "bridge", "fact", "mart_search_base", "mart_plan_month"]
+ODD_CASES = ["keyword_title_match", "bridge", "fact", "mart_search_base", "mart_plan_month",
+             "late_events_report", "malformed_plan_entries", "raw_null_profile", "duplicate_event_ids",
+             "attribute_classify"]
 
 
 @pytest.mark.parametrize("name,job,query", [c for c in CASES if c[0] in ODD_CASES],
