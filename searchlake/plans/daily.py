@@ -18,9 +18,9 @@ while it is being read. Days must be applied in date order.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,7 @@ class Warehouse:
     raw_root: str
     path: str
     _fitted: tuple | None = None
+    last_counts: dict = field(default_factory=dict)
 
     def fitted_catalog(self, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The catalog's fitted matcher model, computed once per warehouse object.
@@ -117,8 +118,12 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def write_state(self, name: str, df: DataFrame, load_date: str) -> DataFrame:
-        out = schemas.conform(df, STATE_TABLES[name]).withColumn("load_date", F.lit(load_date))
+        """Write the state after the load of ``load_date``; its row count is observed during the write."""
+        obs = Observation(f"{name}_rows")
+        out = schemas.conform(df, STATE_TABLES[name]).withColumn("load_date", F.lit(load_date)) \
+                     .observe(obs, F.count(F.lit(1)).alias("rows"))
         write_day_partitions(out, self.state_path(name), "load_date")
+        self.last_counts[name] = int(obs.get["rows"])
         return self.read_state(name, as_of=load_date)
 
     def fact(self) -> DataFrame:
@@ -162,9 +167,9 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
     extremes and the runs of consecutive days of each plan. The states are
     written dated by the last day. ``raw`` supplies the days' raw rows (for
     example a micro-batch); by default they are read from the raw log.
-    ``publish``, when given, receives the new fact rows after the lake table
-    is written. Returns one row per table with the rows added or the state's
-    size.
+    ``publish``, when given, receives the day's fact rows after the lake table
+    is written. Returns one row per table: the state's size, or for the fact
+    the rows this load added (both observed during the writes).
     """
     spark = wh.spark
     etl_dates = sorted(etl_dates)
@@ -202,27 +207,28 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
         current = wh.read_state(name, before=first.isoformat())
         nxt = dims.backfill_dimension(members, spec, current)
         states[name] = wh.write_state(name, nxt, iso)
-        summary.append((name, states[name].count()))
+        summary.append((name, wh.last_counts[name]))
 
     users = backfill_users(wh.read_state("dim_user", before=first.isoformat()), searches)
     states["dim_user"] = wh.write_state("dim_user", users, iso)
-    summary.append(("dim_user", states["dim_user"].count()))
+    summary.append(("dim_user", wh.last_counts["dim_user"]))
 
     pairs = br.plan_pairs(plans, states["dim_subscription"])
     bridge = br.backfill_bridge(wh.read_state("bridge_user_plan", before=first.isoformat()), pairs,
                                 first, last, touch_expired)
     states["bridge_user_plan"] = wh.write_state("bridge_user_plan", bridge, iso)
-    summary.append(("bridge_user_plan", states["bridge_user_plan"].count()))
+    summary.append(("bridge_user_plan", wh.last_counts["bridge_user_plan"]))
 
     rows = fact_rows(searches, states["dim_network"], states["dim_platform"], states["dim_category"])
     existing = wh.fact().where(F.col("date_key").isin(etl_dates))
-    new_rows = new_fact_rows(rows, existing)
+    added = Observation("fact_rows_added")
+    new_rows = new_fact_rows(rows, existing).observe(added, F.count(F.lit(1)).alias("rows"))
     # Lake first: a retry recomputes novelty against what the lake already holds.
     new_rows.write.mode("append").partitionBy("date_key").parquet(wh.table("gold", "fact"))
     loaded = wh.fact().where(F.col("date_key").isin(etl_dates))
     if publish is not None:
         publish(loaded)
-    summary.append(("fact_customer_search", loaded.count()))
+    summary.append(("fact_customer_search", int(added.get["rows"])))
 
     entries = None
     for name, key in [("dim_category", "category_key"), ("dim_platform", "platform_key"),
