@@ -280,6 +280,11 @@ def slot_category_heatmap(spark, root):
     return reports.slot_category(_cat(spark, root))
 
 
+def slot_category_pivot(spark, root):
+    """The heat map itself: one row per genre, one column of searches per time slot."""
+    return reports.slot_category_pivot(_cat(spark, root))
+
+
 def category_frequency(spark, root):
     return reports.category_frequency(_cat(spark, root))
 

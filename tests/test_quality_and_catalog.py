@@ -61,3 +61,14 @@ def test_catalog_from_pages_and_merge(spark):
                                               "genres"]))
     merged = {r._id: r.title for r in refresh_catalog(stored, pages).collect()}
     assert merged == {"a": "Alpha", "b": "Beta v2", "z": "Zed"}
+
+
+def test_heat_map_pivot_matches_long_form(spark):
+    from searchlake.operators.reports import SLOTS, slot_category, slot_category_pivot
+
+    cat = spark.createDataFrame([("Night", "Drama"), ("Night", "Drama"), ("Morning", "War"), ("Evening", "")],
+                                "time_slot string, category string")
+    wide = {r.category: r for r in slot_category_pivot(cat).collect()}
+    for r in slot_category(cat).collect():
+        assert wide[r.category][r.time_slot] == r.searches
+    assert sum(wide["Drama"][s] for s in SLOTS) == 2 and wide["War"]["Night"] == 0
