@@ -7,9 +7,9 @@ Documents that share a key are compared on their full shingle sets.
 
 A key's documents are compared with one of them, the centre, so a group of any
 size costs one comparison per member. Members that differ too much from the
-centre may still be alike among themselves: alike texts also differ from the
-centre in alike ways, so the next round groups them by min-hashes of those
-differences. Rounds end when nothing is left to compare.
+centre may still be alike among themselves or to other members. They are looked
+up by prefixes: two sets that are similar enough must share one of their few
+rarest shingles, at places that leave room for the overlap they need.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from searchlake.session import materialize
 #: Bands in each of the two collections, and min-hashes in a band. At a similarity
 #: of 0.85 two documents share no key with a chance of 1 in 4,000.
 BANDS, ROWS = 7, 2
-#: Min-hashes of how a document differs from a centre.
-DIFFERENCE_HASHES = 24
+#: Counters that estimate how rare a shingle is.
+COUNTERS = 2**18
+#: Set sizes within this ratio are looked up together.
+SIZE_STEP = 1.03
 
 
 def table_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
@@ -65,26 +67,22 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_hi long, set_lo long, keys array<long>")
 
 
-def _centre_pairs(members: DataFrame) -> DataFrame:
-    """Pairs ``(doc_id, centre)`` from ``members (key, doc_id, settled)``.
+def _centre_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs ``(doc_id, centre)`` from ``keys (key, doc_id)``.
 
-    A key's centre is the member that meets the most others over all keys.
-    Keys with one member, or with none that is still unsettled, give no pair, nor
-    do two settled members.
+    A key's centre is the member that meets the most others over all keys. Keys
+    with one member give no pair.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.min("settled").alias("done")) \
-        .where("size > 1 and not done").drop("done")
-    shared = materialize(members.join(sizes, "key"), "shared-keys")
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(keys.join(sizes, "key"), "shared-keys")
     reach = shared.groupBy("doc_id").agg(F.sum("size").alias("reach"))
     centres = shared.join(reach, "doc_id").groupBy("key").agg(
-        F.min_by(F.struct(F.col("doc_id").alias("centre"), F.col("settled").alias("centre_settled")),
-                 F.struct(-F.col("reach"), F.col("doc_id"))).alias("c")).select("key", "c.*")
-    return shared.join(centres, "key").where("doc_id <> centre and not (settled and centre_settled)") \
-        .select("doc_id", "centre").distinct()
+        F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("centre"))
+    return shared.join(centres, "key").where("doc_id <> centre").select("doc_id", "centre").distinct()
 
 
 def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """``(doc_id, centre, linked, keys)``: whether full sets are alike, and min-hashes of their difference."""
+    """``(doc_id, centre, linked)``: whether the full shingle sets of a pair are alike."""
 
     def compare(batches):
         memo = Memo(hash_word)
@@ -94,42 +92,109 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             return np.unique(shingle_hashes(word_hashes(text, memo)))
 
         for batch in batches:
-            linked, keys = [], []
-            for centre, a, b in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+            linked = []
+            for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = shingles(a.as_py()), shingles(b.as_py())
-                differs = np.setxor1d(a, b, assume_unique=True)
-                union = (len(a) + len(b) + len(differs)) // 2
-                linked.append(100 * (union - len(differs)) >= percent * union)
-                salt = np.arange(DIFFERENCE_HASHES, dtype=np.uint64) + np.array([centre]).view(np.uint64) * np.uint64(64)
-                keys.append(mix(min_hashes(differs, DIFFERENCE_HASHES) ^ mix(salt)).view(np.int64)
-                            if len(differs) else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "centre", "linked", "keys"])
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
+                                             names=["doc_id", "centre", "linked"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    both = (pairs.join(texts, "doc_id")
-            .join(texts.toDF("centre", "centre_text"), "centre")
+    both = (pairs.join(texts, "doc_id").join(texts.toDF("centre", "centre_text"), "centre")
             .select("doc_id", "centre", "text", "centre_text"))
-    return both.mapInArrow(compare, "doc_id long, centre long, linked boolean, keys array<long>")
+    return both.mapInArrow(compare, "doc_id long, centre long, linked boolean")
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """How many shingles of ``docs`` fall on each of ``COUNTERS`` counters."""
+
+    def count(batches):
+        memo, counts = Memo(hash_word), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, shingle_hashes(word_hashes(text.as_py(), memo)) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    rows = docs.select(F.col("text").cast("binary")).mapInArrow(count, "counter long, n long") \
+        .groupBy("counter").agg(F.sum("n")).collect()
+    out = np.zeros(COUNTERS, np.int64)
+    for counter, n in rows:
+        out[counter] = n
+    return out
+
+
+def _size_class(size: int) -> int:
+    return int(np.log(size) / np.log(SIZE_STEP) + 1e-9)
+
+
+def prefix_keys(shingles: np.ndarray, rarity: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a non-empty set is found by larger sets, and those under which it looks for smaller ones.
+
+    With a shingles in one set and b in the other, similarity s needs an overlap of
+    s / (1 + s) * (a + b). In one order of all shingles, such sets meet before either has fewer left than that.
+    """
+    n, part = len(shingles), similarity / (1 + similarity)
+    order = shingles[np.lexsort((shingles, rarity[shingles % np.uint64(COUNTERS)]))]
+    found = order[:n - int(np.ceil(2 * part * n - 1e-9)) + 1]
+    found = mix(found + np.uint64(_size_class(n)))
+    seeks, smallest = [], int(np.ceil(similarity * n - 1e-9))
+    for k in range(_size_class(smallest), _size_class(n) + 1):
+        least = max(smallest, int(np.ceil(SIZE_STEP ** k - 1e-6)))
+        reach = n - int(np.ceil(part * (n + least) - 1e-9)) + 1
+        seeks.append(mix(order[:max(0, reach)] + np.uint64(k)))
+    return found, np.concatenate(seeks)
+
+
+def _prefix_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(doc_id, centre)`` that may be alike, from ``apart (doc_id, component, failed)``.
+
+    Each pair has a ``failed`` document and one of another component.
+    """
+    texts = materialize(apart.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id"), "apart")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(texts.select("text")))
+
+    def keys(batches):
+        memo = Memo(hash_word)
+        for batch in batches:
+            out, counts = [], []
+            for text in batch.column(3):
+                both = prefix_keys(np.unique(shingle_hashes(word_hashes(text.as_py(), memo))), rarity.value, percent / 100)
+                out += both
+                counts += map(len, both)
+            row = np.repeat(np.arange(len(counts)) // 2, counts)
+            seeks = np.repeat(np.arange(len(counts)) % 2 == 1, counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(out).view(np.int64)), pa.array(seeks),
+                 *[batch.column(k).take(pa.array(row)) for k in range(3)]],
+                names=["key", "seeks", "doc_id", "component", "failed"])
+
+    rows = materialize(texts.select("doc_id", "component", "failed", "text").mapInArrow(
+        keys, "key long, seeks boolean, doc_id long, component long, failed boolean").distinct(), "prefixes")
+    larger = rows.where("seeks").drop("seeks")
+    smaller = rows.where("not seeks").drop("seeks").toDF("key", "centre", "other_component", "other_failed")
+    other = F.col("component") != F.col("other_component")
+    return (larger.where("failed").join(smaller, "key").where(other).select("doc_id", "centre")
+            .union(larger.where("not failed").join(smaller.where("other_failed"), "key").where(other)
+                   .select("doc_id", "centre")).distinct())
 
 
 def near_duplicate_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between different shingle sets; ``sets (doc_id, keys)`` has one row per set."""
-    members = sets.select(F.explode("keys").alias("key"), "doc_id", F.lit(False).alias("settled"))
-    pairs, links, seen = materialize(_centre_pairs(members), "pairs"), None, None
-    while True:
-        found = materialize(_compare(pairs, docs, percent), "compared")
-        new = found.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-        links = new if links is None else links.union(new)
-        seen = found.select("doc_id", "centre") if seen is None else seen.union(found.select("doc_id", "centre"))
-        open_centres = found.where("not linked").select("centre").distinct()
-        if open_centres.isEmpty():
-            return links
-        members = found.join(open_centres, "centre", "left_semi") \
-            .select(F.explode("keys").alias("key"), "doc_id", F.col("linked").alias("settled")).distinct()
-        tested = seen.union(seen.select("centre", "doc_id"))
-        pairs = materialize(_centre_pairs(members).join(tested, ["doc_id", "centre"], "left_anti"), "pairs")
+    pairs = _centre_pairs(sets.select(F.explode("keys").alias("key"), "doc_id"))
+    found = materialize(_compare(pairs, docs, percent), "compared")
+    links = found.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    component = materialize(connected_components(links), "components")
+    placed = (found.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .join(component.toDF("centre", "centre_component"), "centre", "left")
+              .withColumn("component", F.coalesce("component", "doc_id"))
+              .withColumn("failed", ~F.col("linked") & (F.col("component") != F.coalesce("centre_component", "centre"))))
+    open_centres = placed.where("failed").select("centre").distinct()
+    apart = materialize(placed.join(open_centres, "centre", "left_semi").groupBy("doc_id")
+                        .agg(F.max("component").alias("component"), F.max("failed").alias("failed")), "apart")
+    rest = _compare(_prefix_pairs(apart, docs, percent), docs, percent).where("linked")
+    return links.union(materialize(rest, "compared").select("doc_id", "centre"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
