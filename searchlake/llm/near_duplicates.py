@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.llm.components import connected_components
-from searchlake.llm.words import Memo, hash_word, min_hashes, mix, shingle_hashes, word_hashes
+from searchlake.llm.words import min_hashes, mix, shingle_hashes, word_hashes
 from searchlake.session import materialize
 
 #: Bands in each of the two collections, and min-hashes in a band. At a similarity
@@ -47,11 +47,10 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, set_hi, set_lo, keys)``: size, 128-bit fingerprint and table keys of each set."""
 
     def sketch(batches):
-        memo = Memo(hash_word)
         for batch in batches:
             sizes, marks, keys = [], [], []
             for text in batch.column(1):
-                shingles = np.unique(shingle_hashes(word_hashes(text.as_py(), memo)))
+                shingles = np.unique(shingle_hashes(word_hashes(text.as_py())))
                 sizes.append(len(shingles))
                 marks.append((int(shingles.sum(dtype=np.uint64)), int(mix(shingles).sum(dtype=np.uint64))))
                 keys.append(table_keys(shingles).view(np.int64) if len(shingles) else np.empty(0, np.int64))
@@ -85,11 +84,9 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, centre, linked)``: whether the full shingle sets of a pair are alike."""
 
     def compare(batches):
-        memo = Memo(hash_word)
-
         @lru_cache(8)
         def shingles(text):
-            return np.unique(shingle_hashes(word_hashes(text, memo)))
+            return np.unique(shingle_hashes(word_hashes(text)))
 
         for batch in batches:
             linked = []
@@ -110,10 +107,10 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     """How many shingles of ``docs`` fall on each of ``COUNTERS`` counters."""
 
     def count(batches):
-        memo, counts = Memo(hash_word), np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(counts, shingle_hashes(word_hashes(text.as_py(), memo)) % np.uint64(COUNTERS), 1)
+                np.add.at(counts, shingle_hashes(word_hashes(text.as_py())) % np.uint64(COUNTERS), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
 
@@ -156,11 +153,10 @@ def _prefix_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(texts.select("text")))
 
     def keys(batches):
-        memo = Memo(hash_word)
         for batch in batches:
             out, counts = [], []
             for text in batch.column(3):
-                both = prefix_keys(np.unique(shingle_hashes(word_hashes(text.as_py(), memo))), rarity.value, percent / 100)
+                both = prefix_keys(np.unique(shingle_hashes(word_hashes(text.as_py()))), rarity.value, percent / 100)
                 out += both
                 counts += map(len, both)
             row = np.repeat(np.arange(len(counts)) // 2, counts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.llm.words import SHINGLE_WORDS, Memo, hash_word, mix, shingle_hashes, word_hashes
+from searchlake.llm.words import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
 from searchlake.session import materialize
 
 MIN_WORDS = 50
@@ -54,11 +54,10 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
     salts = mix(np.arange(1, hashes + 1, dtype=np.uint64))
 
     def windows(batches):
-        memo = Memo(hash_word)
         for batch in batches:
             ids, marks, spans = [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = shingle_hashes(word_hashes(text.as_py(), memo))
+                shingles = shingle_hashes(word_hashes(text.as_py()))
                 last = len(shingles) - 1
                 for k in range(hashes if last + 1 >= width else 0):
                     found = np.array(compact_windows(mix(shingles ^ salts[k]), width))
@@ -132,11 +131,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int =
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "pairs")
 
     def verify(batches):
-        memo = Memo(hash_word)
-
         @lru_cache(16)
         def shingles(text):
-            return shingle_hashes(word_hashes(text, memo))
+            return shingle_hashes(word_hashes(text))
 
         for batch in batches:
             rows = []

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import math
 import os
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from searchlake.llm.words import Memo
 
@@ -82,15 +82,21 @@ class PieceCounter:
         return sum(map(self.memo.__getitem__, words))
 
 
+@lru_cache(1)
+def piece_counter(model_file: str) -> PieceCounter:
+    """The counter of a worker process, which keeps its words from task to task."""
+    return PieceCounter(ranked_pieces(model_file))
+
+
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens)`` for each row of ``docs (doc_id, text)``; null and empty texts have 0 tokens."""
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def count(batches):
-        counter = PieceCounter(ranked_pieces(file))
+        counter = piece_counter(file)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([counter(t.as_py()) for t in batch.column(1)], pa.int64())],
                 names=["doc_id", "n_tokens"])
 
-    return docs.select(F.col("doc_id"), "text").mapInArrow(count, "doc_id long, n_tokens long")
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,14 +39,16 @@ class Memo(dict):
         return value
 
 
-def word_hashes(text: bytes | None, memo: Memo) -> np.ndarray:
-    """One 64-bit hash per word of ``text``; ``memo`` wraps :func:`hash_word`."""
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """One 64-bit hash per word of ``text``."""
     words = text.lower().split() if text else []
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(word_memo().__getitem__, words), np.uint64, len(words))
 
 
-def hash_word(word: bytes) -> int:
-    return xxh64_intdigest(word)
+@lru_cache(1)
+def word_memo() -> Memo:
+    """Hashes of words, kept by a worker process from task to task."""
+    return Memo(xxh64_intdigest)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
