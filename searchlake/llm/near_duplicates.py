@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.llm.bloom import possible_texts
 from searchlake.llm.components import connected_components
 from searchlake.llm.words import min_hashes, mix, shingle_hashes, word_hashes
 from searchlake.session import materialize
@@ -97,7 +98,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
                                              names=["doc_id", "centre", "linked"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = possible_texts(docs, pairs.select("doc_id").union(pairs.select("centre")).distinct())
     both = (pairs.join(texts, "doc_id").join(texts.toDF("centre", "centre_text"), "centre")
             .select("doc_id", "centre", "text", "centre_text"))
     return both.mapInArrow(compare, "doc_id long, centre long, linked boolean")
@@ -149,7 +150,7 @@ def _prefix_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     Each pair has a ``failed`` document and one of another component.
     """
-    texts = materialize(apart.join(docs.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id"), "apart")
+    texts = materialize(apart.join(possible_texts(docs, apart.select("doc_id")), "doc_id"), "apart")
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(texts.select("text")))
 
     def keys(batches):
@@ -178,7 +179,7 @@ def _prefix_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicate_links(sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between different shingle sets; ``sets (doc_id, keys)`` has one row per set."""
-    pairs = _centre_pairs(sets.select(F.explode("keys").alias("key"), "doc_id"))
+    pairs = materialize(_centre_pairs(sets.select(F.explode("keys").alias("key"), "doc_id")), "pairs")
     found = materialize(_compare(pairs, docs, percent), "compared")
     links = found.where("linked").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
     component = materialize(connected_components(links), "components")
@@ -189,7 +190,7 @@ def near_duplicate_links(sets: DataFrame, docs: DataFrame, percent: int) -> Data
     open_centres = placed.where("failed").select("centre").distinct()
     apart = materialize(placed.join(open_centres, "centre", "left_semi").groupBy("doc_id")
                         .agg(F.max("component").alias("component"), F.max("failed").alias("failed")), "apart")
-    rest = _compare(_prefix_pairs(apart, docs, percent), docs, percent).where("linked")
+    rest = _compare(materialize(_prefix_pairs(apart, docs, percent), "pairs"), docs, percent).where("linked")
     return links.union(materialize(rest, "compared").select("doc_id", "centre"))
 
 

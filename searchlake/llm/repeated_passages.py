@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.llm.bloom import possible_texts
 from searchlake.llm.words import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
 from searchlake.session import materialize
 
@@ -146,7 +147,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int =
                 [pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
                 names=["doc_id", "start", "stop", "first_id", "first_start", "first_stop"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = possible_texts(docs, pairs.select("doc_id").union(pairs.select("first_id")).distinct())
     return (pairs.join(texts, "doc_id").join(texts.toDF("first_id", "first_text"), "first_id")
             .select("doc_id", "first_id", "spans", "text", "first_text")
             .mapInArrow(verify, "doc_id long, start long, stop long, first_id long, first_start long, first_stop long"))

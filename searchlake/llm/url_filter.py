@@ -8,21 +8,15 @@ filter's false positives.
 
 from __future__ import annotations
 
-import math
 import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.llm.bloom import mark_possible
 from searchlake.session import materialize
 
-LANES, LANE_BITS = 8, 32
-BITS_PER_URL = 16
-#: Most blocks of the filter, which bounds what a task holds to about 30 MB. Lists of
-#: over 4 million URLs fill them more densely, so that more rows reach the exact join.
-MAX_BLOCKS = 2**18
-
 
 class Rule(NamedTuple):
     """``action`` (allow or block) for a host with its subdomains and the paths that start with ``path``."""
@@ -52,32 +46,11 @@ def canonical_url(url: Column) -> Column:
                     F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
-def _lane_bits(url: Column) -> list[Column]:
-    """The bit that a URL sets in each lane of its block."""
-    spread = F.xxhash64(url, F.lit("bits"))
-    return [F.call_function("shiftleft", F.lit(1), F.shiftright(spread, 5 * k).bitwiseAND(F.lit(LANE_BITS - 1)).cast("int"))
-            for k in range(LANES)]
-
-
-def bloom_filter(urls: DataFrame) -> tuple[DataFrame, int]:
-    """``(block, lane_0, ...)`` of the distinct ``urls (canonical)``, and the number of blocks."""
-    blocks = min(MAX_BLOCKS, 1 + math.ceil(urls.count() * BITS_PER_URL / (LANES * LANE_BITS)))
-    bits = urls.select(F.pmod(F.xxhash64("canonical"), F.lit(blocks)).alias("block"),
-                       *[b.alias(f"lane_{k}") for k, b in enumerate(_lane_bits(F.col("canonical")))])
-    return bits.groupBy("block").agg(*[F.bit_or(f"lane_{k}").alias(f"lane_{k}") for k in range(LANES)]), blocks
-
-
 def listed_urls(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """``pages (canonical, ...)`` with ``is_listed``: whether ``listed (url)`` has the URL in canonical form."""
     urls = materialize(listed.where("url is not null").select(canonical_url(F.col("url")).alias("canonical"))
                        .where("canonical <> ''").distinct(), "listed-urls")
-    filled, blocks = bloom_filter(urls)
-    passes = F.lit(True)
-    for k, bit in enumerate(_lane_bits(F.col("canonical"))):
-        passes = passes & (F.col(f"lane_{k}").bitwiseAND(bit) == bit)
-    probed = (pages.withColumn("block", F.pmod(F.xxhash64("canonical"), F.lit(blocks)))
-              .join(F.broadcast(filled), "block", "left")
-              .withColumn("_possible", F.coalesce(passes, F.lit(False))).select(*pages.columns, "_possible"))
+    probed = mark_possible(pages, "canonical", urls)
     exact = probed.where("_possible").join(urls.withColumn("_found", F.lit(True)), "canonical", "left") \
         .select(*pages.columns, F.coalesce("_found", F.lit(False)).alias("is_listed"))
     return exact.union(probed.where("not _possible").select(*pages.columns, F.lit(False).alias("is_listed")))

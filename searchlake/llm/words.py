@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from searchlake.llm.bloom import mark_possible
+from searchlake.session import materialize
+
 #: A word of a text.
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
-#: Entries a task keeps of values computed per distinct word (about 100 MB).
-MEMO_WORDS = 500_000
+#: Entries a task keeps of values computed per distinct word (about 80 MB).
+MEMO_WORDS = 400_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -109,6 +112,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, word: str = WORD) -> DataFra
     def cut(text, found):
         return cut_words(text, join_spans([(s["start"], s["stop"]) for s in found]), word) if found else text
 
-    marked = docs.join(spans.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
-    return (marked.withColumn("text", cut("text", "_spans"))
-            .where(F.col("_spans").isNull() | F.col("text").rlike(word)).select(*docs.columns))
+    spans = materialize(spans.select("doc_id", F.col("spans").alias("_spans")), "spans")
+    marked = mark_possible(docs, "doc_id", spans.select("doc_id"))
+    changed = (marked.where("_possible").join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
+               .where(F.col("_spans").isNull() | F.col("text").rlike(word)))
+    return marked.where("not _possible").select(*docs.columns).union(changed.select(*docs.columns))
