@@ -20,28 +20,16 @@ from ..session import materialize
 _LOW_BITS = (1 << 33) - 1
 
 
-# Up to this many rows, numbering in one task costs less than sampling range
-# bounds and computing partition offsets; beyond it the rows are spread out.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[str | Column], start: int = 0,
-                key_col: str = "key", partitions: int | None = None,
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                key_col: str = "key", partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` = ``start + 1, start + 2, ...`` following ``order_cols``.
 
     Columns given by name sort ascending with nulls last. The order columns
     should form a unique key; the result is then independent of how the input
-    is partitioned. When the row count is within ``single_task_rows`` the rows
-    are numbered by one ordered window; otherwise they are range-partitioned,
-    stored once so the order is fixed, and offset per partition, so no task
-    ever holds more than that bound or one range partition.
+    is partitioned. No task holds more than one range of the rows.
     """
     spark = df.sparkSession
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_cols]
-    if df.count() <= single_task_rows:
-        # A total order over a unique key: recomputing the rows gives the same keys.
-        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
                     .withColumn("_mid", F.monotonically_increasing_id()))

@@ -150,9 +150,10 @@ def land_days(wh: Warehouse, raw: DataFrame, etl_dates: list[str]) -> DataFrame:
     counts = quality.reconcile_counts(raw, bronze, "log_date").where(~F.col("equal"))
     if not counts.isEmpty():
         raise LandingMismatch(f"row counts differ: {counts.collect()}")
-    diff = quality.reconcile_rows(raw, bronze, schemas.RAW_COLUMNS).limit(5)
-    if not diff.isEmpty():
-        raise LandingMismatch(f"rows differ: {diff.collect()}")
+    differences = scratch_path(spark, "landing-differences")
+    quality.reconcile_rows(raw, bronze, schemas.RAW_COLUMNS).write.parquet(differences)
+    if not spark.read.parquet(differences).isEmpty():
+        raise LandingMismatch(f"rows differ; all differences are in {differences}")
     return bronze
 
 

@@ -36,9 +36,19 @@ def clear_cache() -> None:
     _STARS.clear()
 
 
+def input_state(spark: SparkSession, root: str) -> int:
+    """A number that changes when a file under ``root`` is added, removed or rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files, found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def star(spark: SparkSession, root: str, touch_expired: bool = False, as_of: str | None = None) -> Star:
-    """The shared :class:`Star` of ``root`` for this session."""
-    key = (id(spark), spark.sparkContext.applicationId, root, touch_expired, as_of)
+    """The shared :class:`Star` of ``root`` for this session, built anew when an input file changes."""
+    key = (id(spark), spark.sparkContext.applicationId, root, input_state(spark, root), touch_expired, as_of)
     if key not in _STARS:
         _STARS[key] = Star(spark, root, touch_expired=touch_expired, as_of=as_of)
     return _STARS[key]
@@ -221,6 +231,29 @@ def plan_spell_flow_daily(spark: SparkSession, root: str) -> DataFrame:
                                for c in ["opened", "closed", "active_end"]])
 
 
+def plan_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Plan spells opened and closed per month and subscription plan; a spell can count in both."""
+    st = star(spark, root)
+    spells = st.bridge.join(st.dim_subscription.select("subscription_key", "plan_name", "plan_type"),
+                            "subscription_key", "left")
+    events = spells.select("plan_name", "plan_type", F.explode(F.array(
+        F.struct(F.col("first_effective_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("last_effective_date").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("e"))
+    return events.where("e.day is not null").groupBy(
+        F.date_format("e.day", "MM/yyyy").alias("monthly_date_key"), "plan_name", "plan_type").agg(
+        F.sum("e.opened").cast("long").alias("opened"), F.sum("e.closed").cast("long").alias("closed"))
+
+
+def keyword_correction_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """What users typed and the nearest catalog title, below the matching threshold too, most searched first."""
+    st = star(spark, root)
+    typed = st.searches.where("category = 'enter'").groupBy(F.col("original_keyword_slug").alias("keyword_slug")).agg(
+        F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
+    return (keyword_title_match(spark, root).where("score > 0").join(typed, "keyword_slug")
+            .select("keyword_slug", "title_id", "title", "title_slug", "score", "matched", "searches", "users")
+            .orderBy(F.desc("searches"), "keyword_slug"))
+
+
 def dimension_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The user dimension as it stood after the load of ``as_of`` (default: the latest load)."""
     from .daily import user_dimension_as_of

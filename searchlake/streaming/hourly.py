@@ -22,7 +22,9 @@ def hourly_partials(batch: DataFrame) -> DataFrame:
     """``(window_start, user_id, searches)`` of submitted searches with a readable event time."""
     ts = event_time(F.col("datetime"))
     rows = batch.where((F.col("category") == "enter") & ts.isNotNull())
-    return rows.groupBy(F.date_trunc("hour", ts).alias("window_start"),
+    # date_trunc would give a time of the session's zone, where some hours don't exist.
+    hour = F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    return rows.groupBy(hour.alias("window_start"),
                         fill_guest_id(F.col("user_id")).alias("user_id")) \
                .agg(F.count(F.lit(1)).alias("searches"))
 

@@ -8,9 +8,9 @@ from searchlake.operators.merge import DuplicateSourceKeys, merge_upsert
 
 def test_number_rows_consecutive_and_partition_independent(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
-    a = number_rows(df.repartition(7), ["v"], start=10, key_col="k", single_task_rows=0).collect()
-    b = number_rows(df.repartition(3), ["v"], start=10, key_col="k", single_task_rows=0).collect()
-    c = number_rows(df.repartition(3), ["v"], start=10, key_col="k").collect()
+    a = number_rows(df.repartition(7), ["v"], start=10, key_col="k").collect()
+    b = number_rows(df.repartition(3), ["v"], start=10, key_col="k").collect()
+    c = number_rows(df, ["v"], start=10, key_col="k", partitions=1).collect()
     ka = {r.v: r.k for r in a}
     assert ka == {r.v: r.k for r in b} == {r.v: r.k for r in c}
     assert sorted(ka.values()) == list(range(11, 5011))
@@ -19,9 +19,8 @@ def test_number_rows_consecutive_and_partition_independent(spark):
 
 def test_number_rows_puts_nulls_last(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",)], "u string")
-    for limit in (0, 100):
-        got = {r.u: r.k for r in number_rows(df, ["u"], key_col="k", single_task_rows=limit).collect()}
-        assert got == {"a": 1, "b": 2, None: 3}
+    got = {r.u: r.k for r in number_rows(df, ["u"], key_col="k").collect()}
+    assert got == {"a": 1, "b": 2, None: 3}
 
 
 def members(spark, rows):

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from searchlake import schemas
 from searchlake.session import scratch_path
-from searchlake.streaming.hourly import hourly_counts, start_hourly
+from searchlake.streaming.hourly import hourly_counts, hourly_partials, start_hourly
 from searchlake.streaming.land import start_land_dedup
 
 
@@ -45,4 +45,18 @@ def test_hourly_counts_survive_a_restart(spark, data_dir):
     exp = log.where((F.col("category") == "enter") & ts.isNotNull()) \
              .groupBy(F.date_trunc("hour", ts).alias("h")) \
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(uid).alias("u")).collect()
-    assert got == {r.h: (r.n, r.u) for r in exp}
+    assert got == {r.h.replace(tzinfo=None): (r.n, r.u) for r in exp}
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    rows = [("u", "enter", t) for t in ("2025-03-09 01:59:59.999", "2025-03-09 02:30:00", "2025-03-09T03:30:00", "x")]
+    log = spark.createDataFrame([*rows, ("u", "quit", "2025-03-09 05:00:00")], "user_id string, category string, datetime string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        counts = hourly_counts(hourly_partials(log))
+        assert dict(counts.dtypes)["window_start"] == "timestamp_ntz"
+        got = sorted((str(r.window_start), r.searches, r.users) for r in counts.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(f"2025-03-09 0{h}:00:00", 1, 1) for h in (1, 2, 3)]
