@@ -15,7 +15,6 @@ import os
 import re
 from bisect import bisect_right, insort
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from searchlake.llm.words import Memo
+from searchlake.llm.words import Memo, keep_one
 from searchlake.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -100,10 +99,9 @@ class TokenIds:
         return (self._ids(first) if first else b"") + ids
 
 
-@lru_cache(1)
 def token_ids(tokenizer_file: str) -> TokenIds:
     """The tokenizer of a worker process, which keeps what it has looked up from task to task."""
-    return TokenIds(tokenizer_file)
+    return keep_one(tokenizer_file, lambda: TokenIds(tokenizer_file))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:

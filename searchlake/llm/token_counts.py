@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import math
 import os
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from searchlake.llm.words import Memo
+from searchlake.llm.words import Memo, keep_one
 
 SPACE = "▁"
 #: How much lower than the lowest piece an unknown character scores.
@@ -76,16 +75,13 @@ class PieceCounter:
     def __call__(self, text: str | None) -> int:
         if not text:
             return 0
-        words = text.split(" ")
-        if not words[0]:
-            words = words[1:]
-        return sum(map(self.memo.__getitem__, words))
+        rest = text[1:] if text[0] in (" ", SPACE) else text  # a leading space starts the first word
+        return sum(map(self.memo.__getitem__, rest.split(" ")))
 
 
-@lru_cache(1)
 def piece_counter(model_file: str) -> PieceCounter:
     """The counter of a worker process, which keeps its words from task to task."""
-    return PieceCounter(ranked_pieces(model_file))
+    return keep_one(model_file, lambda: PieceCounter(ranked_pieces(model_file)))
 
 
 def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:

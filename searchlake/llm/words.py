@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,10 +47,23 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(word_memo().__getitem__, words), np.uint64, len(words))
 
 
-@lru_cache(1)
+_KEPT: dict = {}
+
+
+def keep_one(name: str, make: Callable):
+    """What ``make`` returned for ``name``, kept from task to task; another name takes its place.
+
+    A worker process thus holds one large lookup table at a time.
+    """
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
 def word_memo() -> Memo:
-    """Hashes of words, kept by a worker process from task to task."""
-    return Memo(xxh64_intdigest)
+    """Hashes of words."""
+    return keep_one("hashes", lambda: Memo(xxh64_intdigest))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
