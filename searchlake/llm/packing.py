@@ -12,24 +12,27 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from bisect import bisect_right, insort
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from searchlake.llm.words import Memo, keep_one
+from searchlake.llm.words import keep_one
 from searchlake.session import materialize
 
 SEQUENCE_TOKENS = 1024
 #: How byte-level BPE tokenizers split a text before they merge.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes of text that a task tokenises at a time; a longer text makes a part of its own.
+PART_BYTES = 2_000_000
 #: Groups by which pieces of one length are numbered side by side.
 RANK_GROUPS = 64
 
@@ -61,15 +64,15 @@ def byte_ranks(tokenizer: dict) -> dict[bytes, int] | None:
 
 
 class TokenIds:
-    """Token ids of texts as little-endian unsigned 32-bit integers.
+    """Token ids of texts under a byte-level BPE tokenizer file of the ``tokenizers`` library.
 
-    ``tokenizer_file`` is a byte-level BPE tokenizer of the ``tokenizers`` library.
     If its merges are ranked by id, ``tiktoken`` makes the same ids in a quarter of
-    the time. A new piece starts at every space before a visible character, so ids
-    are looked up per such stretch of text, and made once for each distinct one.
+    the time. A new piece starts at every space before a visible character, so the
+    distinct stretches between spaces are encoded once for many texts, in one call.
     """
 
-    SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    SPACE = frozenset("\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | \
+        frozenset(map(chr, range(0x2000, 0x200B)))
 
     def __init__(self, tokenizer_file: str):
         tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -79,28 +82,36 @@ class TokenIds:
             self.encode = tiktoken.Encoding("bytes", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         else:
             self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        self.before_word = re.compile(f" (?=[^{self.SPACE}])")
-        self.starts_blank = re.compile(f"[{self.SPACE}]|$").match
-        self.memo = Memo(self._after_space)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
-
-    def _after_space(self, text: str) -> bytes | None:
-        return None if self.starts_blank(text) else self._ids(" " + text)
-
-    def __call__(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        try:
-            ids = b"".join(map(self.memo.__getitem__, rest))
-        except TypeError:  # a None: several blanks in a row
-            first, *rest = self.before_word.split(text)
-            ids = b"".join(self.memo[x] or self._ids(" " + x) for x in rest)
-        return (self._ids(first) if first else b"") + ids
+        names = tokenizer.get_vocab()
+        self.after_space = np.zeros(max(names.values()) + 1, bool)
+        self.after_space[[k for name, k in names.items() if name.startswith("\u0120")]] = True  # how files write a space
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null text has none."""
+        parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        coded = parts.flatten().dictionary_encode()
+        place, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        # Several blanks in a row make pieces that reach over spaces: such texts are encoded whole.
+        blank = np.fromiter((not w or w[0] in self.SPACE for w in words), bool, len(words))
+        ids = np.array(self.encode("".join(" " + w for w, b in zip(words, blank) if not b)), np.uint32)
+        first = np.flatnonzero(self.after_space[ids])
+        start, size = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        start[~blank], size[~blank] = first, np.diff(first, append=len(ids))
+        offsets, out = parts.offsets.to_numpy() - parts.offsets[0].as_py(), []
+        for k, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+            rest = place[low + 1:high]
+            if blank[rest].any():
+                out.append(np.array(self.encode(texts[k].as_py()), np.uint32))
+                continue
+            sizes = size[rest]
+            ends = np.cumsum(sizes)
+            after = ids[np.repeat(start[rest] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            out.append(np.concatenate([np.array(self.encode(words[place[low]]), np.uint32), after]))
+        return out
 
 
 def token_ids(tokenizer_file: str) -> TokenIds:
-    """The tokenizer of a worker process, which keeps what it has looked up from task to task."""
+    """The tokenizer of a worker process, which keeps it from task to task."""
     return keep_one(tokenizer_file, lambda: TokenIds(tokenizer_file))
 
 
@@ -111,27 +122,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int
     of ``docs`` gives at least one piece. Longer ones are cut into full pieces, of
     which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit ids.
     """
-    full = length * 4
-
     def cut(batches):
         ids_of = token_ids(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            doc_ids, rows, size = batch.column(0).to_pylist(), [], 0
-            for doc_id, text in zip(doc_ids, batch.column(1)):
-                ids = ids_of(text.as_py() or "") + end
-                cuts = [0, *range(len(ids) % full or full, len(ids), full), len(ids)]
-                rows += [(doc_id, k, a // 4, (b - a) // 4, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                size += len(ids)
-                if size > 16_000_000:
-                    yield _pieces(rows)
-                    rows, size = [], 0
-            yield _pieces(rows)
+            for doc_ids, texts in in_parts(batch, PART_BYTES):
+                rows = []
+                for doc_id, ids in zip(doc_ids.to_pylist(), ids_of(texts)):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
+                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                yield _pieces(rows)
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def in_parts(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The columns ``(doc_id, text)`` of ``batch`` in runs of about ``size`` bytes of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(batch)]
+    for low, high in zip(cuts, cuts[1:]):
+        if high > low:
+            yield batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low)
+
+
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())],

@@ -21,7 +21,7 @@ from searchlake.session import materialize
 #: A word of a text.
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
-#: Entries a task keeps of values computed per distinct word (about 80 MB).
+#: Entries a task keeps of values computed per distinct word.
 MEMO_WORDS = 400_000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -44,7 +44,7 @@ class Memo(dict):
 def word_hashes(text: bytes | None) -> np.ndarray:
     """One 64-bit hash per word of ``text``."""
     words = text.lower().split() if text else []
-    return np.fromiter(map(word_memo().__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 _KEPT: dict = {}
@@ -61,11 +61,6 @@ def keep_one(name: str, make: Callable):
     return _KEPT[name]
 
 
-def word_memo() -> Memo:
-    """Hashes of words."""
-    return keep_one("hashes", lambda: Memo(xxh64_intdigest))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (two multiply-and-shift steps)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
