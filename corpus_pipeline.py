@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.llm.bloom import without
 from searchlake.llm.decontamination import WORD as BENCHMARK_WORD
 from searchlake.llm.decontamination import find_benchmark_passages
 from searchlake.llm.language import UNDETERMINED, fit_languages, label_languages
@@ -23,14 +24,15 @@ from searchlake.session import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter; the model learns from the documents' own language labels."""
-    labels = label_languages(docs, fit_languages(docs))
-    return docs.join(labels.where(F.col("lang_pred") != UNDETERMINED).select("doc_id"), "doc_id", "left_semi")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    labelled = label_languages(docs.select("text", others), fit_languages(docs), keep=("text", "others"))
+    return labelled.where(F.col("lang_pred") != UNDETERMINED).select("text", "others.*").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that agrees in 80% of its shingles."""
-    kept = near_duplicate_groups(docs, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id")
+    return without(docs, "doc_id", materialize(dropped, "dropped"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

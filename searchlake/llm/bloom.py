@@ -47,3 +47,13 @@ def possible_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``(doc_id, text)`` with the text as bytes, of all documents in ``ids`` and few others."""
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return mark_possible(texts, "doc_id", ids).where("_possible").drop("_possible")
+
+
+def without(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` is not in the one column of ``values``; rows with a null stay.
+
+    Only rows that pass the filter are shuffled. ``rows`` is read twice, ``values`` three times.
+    """
+    marked = mark_possible(rows, column, values)
+    stay = marked.where("_possible").join(values.toDF(column), column, "left_anti")
+    return marked.where("not _possible").select(*rows.columns).union(stay.select(*rows.columns))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchlake.llm.words import MEMO_WORDS
 
@@ -144,8 +145,9 @@ class LanguageLabeller:
         return [(at, 0, stop), *reversed(spans)]
 
 
-def label_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``(doc_id, lang_pred, score, spans)`` for each row of ``docs (doc_id, text)``.
+def label_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY,
+                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``(lang_pred, score, spans)`` for each row of ``docs``, which has a ``text``.
 
     ``spans {lang, start, stop}`` cover the words of the text, which are its runs
     of letters. ``lang_pred`` labels most words, and ``score`` is its share of them.
@@ -159,7 +161,7 @@ def label_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALT
         names = held.value["languages"]
         for batch in batches:
             found, shares, spans = [], [], []
-            for text in batch.column(1):
+            for text in batch.column("text"):
                 parts = labeller.spans(text.as_py())
                 words = [0] * len(names)
                 for k, start, stop in parts:
@@ -169,9 +171,10 @@ def label_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALT
                 shares.append(most / sum(words) if most else 0.0)
                 spans.append([{"lang": names[k], "start": a, "stop": b} for k, a, b in parts])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.string()), pa.array(shares, pa.float64()),
+                [*map(batch.column, keep), pa.array(found, pa.string()), pa.array(shares, pa.float64()),
                  pa.array(spans, pa.list_(pa.struct({"lang": pa.string(), "start": pa.int32(), "stop": pa.int32()})))],
-                names=["doc_id", "lang_pred", "score", "spans"])
+                names=[*keep, *labels.names])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<lang:string,start:int,stop:int>>")
+    labels = T.StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:int,stop:int>>")
+    read = keep if "text" in keep else (*keep, "text")
+    return docs.select(*read).mapInArrow(label, T.StructType([*(docs.schema[c] for c in keep), *labels]))

@@ -132,6 +132,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int
                     cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                     rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield _pieces(rows)
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task without the texts' buffers
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
