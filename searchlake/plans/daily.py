@@ -7,12 +7,15 @@ Layout under the warehouse folder::
     silver/user_plans/date_log=...        plan entries, replaced per day
     state/<table>/load_date=...           one dated state per load (dimensions,
                                           users, bridge, key registry)
-    gold/fact/date_key=...                fact rows, appended
+    gold/fact/date_key=...                fact rows, replaced per day
+    bronze/parts/log_date=.../batch_id=.. rows of days that arrive in parts
 
 Parquet tables cannot be updated in place, so every stateful table is written
 as a new dated state; :func:`read_state` returns the state after a given load
 (time travel over dated copies) and the previous state is never overwritten
-while it is being read. Days must be applied in date order.
+while it is being read. A day may be loaded again or late: the loads after it
+are then repeated. Members of a dimension are never dropped, so a key that was
+issued names the same member for ever.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from ..operators.facts import fact_rows, new_fact_rows
 from ..operators.keys import registry_entry, upsert_registry
 from ..operators.matching import fit_catalog
 from ..operators.users import backfill_users, upsert_users
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.tables import read_or_empty, read_table, write_day_partitions
 from .silver import normalize_searches, user_plans
 
@@ -157,36 +160,76 @@ def land_days(wh: Warehouse, raw: DataFrame, etl_dates: list[str]) -> DataFrame:
     return bronze
 
 
+def consecutive_runs(days: list[str], ends: set[str] = frozenset()) -> list[list[str]]:
+    """Split ``yyyyMMdd`` days into runs of consecutive calendar days; a day in ``ends`` closes its run."""
+    runs: list[list[str]] = []
+    for day in sorted(days):
+        before = (dt.datetime.strptime(day, "%Y%m%d") - dt.timedelta(days=1)).strftime("%Y%m%d")
+        if runs and runs[-1][-1] == before and before not in ends:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return runs
+
+
+def add_part(wh: Warehouse, part: DataFrame, etl_dates: list[str], batch_id: int) -> DataFrame:
+    """Store ``part`` under its batch id and return all rows of ``etl_dates`` that have arrived so far.
+
+    A batch that is sent again replaces itself. Days that were loaded whole take no parts.
+    """
+    path = wh.table("bronze", "parts")
+    whole = set(partition_values(wh.spark, wh.table("bronze", "search_log"), "log_date")) \
+        - set(partition_values(wh.spark, path, "log_date"))
+    if clash := sorted(whole & set(etl_dates)):
+        raise ValueError(f"days already loaded whole: {clash}")
+    write_day_partitions(part.withColumn("batch_id", F.lit(batch_id)), path, ["log_date", "batch_id"])
+    return wh.spark.read.schema(schemas.SEARCH_LOG).parquet(path).where(F.col("log_date").isin(etl_dates)) \
+             .select(*schemas.RAW_COLUMNS)
+
+
 def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = None,
-              touch_expired: bool = False, publish=None, raw: DataFrame | None = None) -> DataFrame:
-    """Apply consecutive landing days (``yyyyMMdd``, oldest first) to every table of the warehouse.
-
-    One day is the daily load; several consecutive days (a backfill, or a
-    streaming micro-batch holding several landing days) are applied in one
-    pass with the same result as loading them one by one, because every
-    stateful step only depends on each member's first day, each user's
-    extremes and the runs of consecutive days of each plan. The states are
-    written dated by the last day. ``raw`` supplies the days' raw rows (for
-    example a micro-batch); by default they are read from the raw log.
-    ``publish``, when given, receives the day's fact rows after the lake table
-    is written. Returns one row per table: the state's size, or for the fact
-    the rows this load added (both observed during the writes).
+              touch_expired: bool = False, publish=None, raw: DataFrame | None = None,
+              batch_id: int | None = None) -> DataFrame:
+    """Apply landing days (``yyyyMMdd``) to every table of the warehouse.
+
+    One day is the daily load; several consecutive days (a backfill) are applied
+    in one pass with the same result as loading them one by one, because every
+    stateful step only depends on each member's first day, each user's extremes
+    and the runs of consecutive days of each plan. The states are written dated
+    by the last day. Later days that were loaded before are applied again.
+
+    ``raw`` supplies the days' rows; by default they are read from the raw log.
+    They replace what the days held, unless ``batch_id`` says that they are one
+    part of them (a micro-batch). ``publish``, when given, receives the fact rows
+    of each run of days after the lake table is written. Returns one row per
+    table and run: the state's size, or for the fact the rows that were new.
     """
     spark = wh.spark
-    etl_dates = sorted(etl_dates)
-    days = [dt.datetime.strptime(d, "%Y%m%d").date() for d in etl_dates]
-    first, last = days[0], days[-1]
-    if (last - first).days != len(days) - 1:
-        raise ValueError(f"days must be consecutive: {etl_dates}")
-    iso = last.isoformat()
     catalog = catalog if catalog is not None else read_table(spark, wh.raw_root, "title_catalog")
-    in_batch = F.col("log_date").isin(etl_dates)
     if raw is None:
-        raw = read_table(spark, wh.raw_root, "search_log").where(in_batch)
-    else:
-        raw = schemas.conform(raw, schemas.SEARCH_LOG).where(in_batch)
+        raw = read_table(spark, wh.raw_root, "search_log")
+    raw = schemas.conform(raw, schemas.SEARCH_LOG).where(F.col("log_date").isin(etl_dates))
+    if batch_id is not None:
+        raw = add_part(wh, raw, etl_dates, batch_id)
+    land_days(wh, raw, etl_dates)
+
+    bronze = spark.read.schema(schemas.SEARCH_LOG).parquet(wh.table("bronze", "search_log")).select(*schemas.RAW_COLUMNS)
+    later = [d for d in partition_values(spark, wh.table("bronze", "search_log"), "log_date") if d > min(etl_dates)]
+    loaded = {d.replace("-", "") for d in partition_values(spark, wh.state_path("dim_user"), "load_date")}
+    summary = []
+    for run in consecutive_runs(list({*etl_dates, *later}), loaded):
+        summary += _apply_run(wh, run, bronze.where(F.col("log_date").isin(run)), catalog, touch_expired, publish)
+    schema = T.StructType([T.StructField("load_date", T.StringType()), T.StructField("table", T.StringType()),
+                           T.StructField("rows", T.LongType())])
+    return spark.createDataFrame(summary, schema)
+
 
-    bronze = land_days(wh, raw, etl_dates)
+def _apply_run(wh: Warehouse, etl_dates: list[str], bronze: DataFrame, catalog: DataFrame,
+               touch_expired: bool, publish) -> list[tuple[str, str, int]]:
+    """Apply consecutive landed days to the silver tables, the states and the fact table."""
+    spark = wh.spark
+    first, last = (dt.datetime.strptime(d, "%Y%m%d").date() for d in (etl_dates[0], etl_dates[-1]))
+    iso = last.isoformat()
 
     searches = normalize_searches(bronze, catalog, fitted=wh.fitted_catalog(catalog))
     write_day_partitions(searches, wh.table("silver", "searches"), "date_key")
@@ -205,7 +248,7 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
         ("dim_network", dims.NETWORK, dims.network_members(searches)),
         ("dim_subscription", dims.SUBSCRIPTION, dims.subscription_members(plans)),
     ]:
-        current = wh.read_state(name, before=first.isoformat())
+        current = wh.read_state(name)  # the latest: keys issued by later loads stay as well
         nxt = dims.backfill_dimension(members, spec, current)
         states[name] = wh.write_state(name, nxt, iso)
         summary.append((name, wh.last_counts[name]))
@@ -220,16 +263,14 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
     states["bridge_user_plan"] = wh.write_state("bridge_user_plan", bridge, iso)
     summary.append(("bridge_user_plan", wh.last_counts["bridge_user_plan"]))
 
-    rows = fact_rows(searches, states["dim_network"], states["dim_platform"], states["dim_category"])
-    existing = wh.fact().where(F.col("date_key").isin(etl_dates))
-    added = Observation("fact_rows_added")
-    new_rows = new_fact_rows(rows, existing).observe(added, F.count(F.lit(1)).alias("rows"))
-    # Lake first: a retry recomputes novelty against what the lake already holds.
-    new_rows.write.mode("append").partitionBy("date_key").parquet(wh.table("gold", "fact"))
+    rows = materialize(fact_rows(searches, states["dim_network"], states["dim_platform"], states["dim_category"])
+                       .distinct(), "fact_rows")
+    added = new_fact_rows(rows, wh.fact().where(F.col("date_key").isin(etl_dates))).count()
+    write_day_partitions(rows, wh.table("gold", "fact"), "date_key")  # lake first, then the warehouse copy
     loaded = wh.fact().where(F.col("date_key").isin(etl_dates))
     if publish is not None:
         publish(loaded)
-    summary.append(("fact_customer_search", int(added.get["rows"])))
+    summary.append(("fact_customer_search", added))
 
     entries = None
     for name, key in [("dim_category", "category_key"), ("dim_platform", "platform_key"),
@@ -240,9 +281,7 @@ def load_days(wh: Warehouse, etl_dates: list[str], catalog: DataFrame | None = N
     registry = upsert_registry(wh.read_state("sk_registry", before=first.isoformat()), entries)
     wh.write_state("sk_registry", registry, iso)
 
-    schema = T.StructType([T.StructField("load_date", T.StringType()), T.StructField("table", T.StringType()),
-                           T.StructField("rows", T.LongType())])
-    return spark.createDataFrame([(etl_dates[-1], t, int(n)) for t, n in summary], schema)
+    return [(etl_dates[-1], table, int(n)) for table, n in summary]
 
 
 def load_day(wh: Warehouse, etl_date: str, **kwargs) -> DataFrame:

@@ -52,7 +52,7 @@ def scan_columns(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def write_day_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_day_partitions(df: DataFrame, path: str, partition_col: str | list[str]) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
     Other partitions of the table are left alone, so rerunning one day

@@ -1,41 +1,24 @@
-"""The daily star load driven by a stream: each micro-batch's landing days are applied in order."""
+"""The daily star load driven by a stream: each micro-batch is added to its landing days."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans.daily import Warehouse, load_days
 from ..session import scratch_path
 from . import read_log_stream, table_source
 
 
-def consecutive_runs(days: list[str]) -> list[list[str]]:
-    """Split sorted ``yyyyMMdd`` days into runs of consecutive calendar days."""
-    import datetime as dt
+def apply_batch(batch: DataFrame, batch_id: int, wh: Warehouse, summaries: str) -> None:
+    """Add the batch to its landing days, apply those days and record the load summary.
 
-    runs: list[list[str]] = []
-    prev = None
-    for d in sorted(days):
-        cur = dt.datetime.strptime(d, "%Y%m%d").date()
-        if prev is not None and (cur - prev).days == 1:
-            runs[-1].append(d)
-        else:
-            runs.append([d])
-        prev = cur
-    return runs
-
-
-def apply_batch(batch: DataFrame, wh: Warehouse, summaries: str) -> None:
-    """Apply the landing days present in the batch, oldest first, and record the load summaries.
-
-    Consecutive days are applied together in one pass; the list of days is
-    bounded by the calendar, so collecting it is cheap.
+    A batch may hold any part of a day. Replaying one changes nothing: its rows and
+    its summary are stored under its id. The list of days is bounded by the calendar.
     """
-    days = [r[0] for r in batch.select("log_date").distinct().collect()]
     batch = batch.persist()
-    for run in consecutive_runs(days):
-        load_days(wh, run, raw=batch).write.mode("append").parquet(summaries)
+    days = [r[0] for r in batch.select("log_date").where("log_date is not null").distinct().collect()]
+    if days:
+        load_days(wh, days, raw=batch, batch_id=batch_id).write.mode("overwrite").parquet(f"{summaries}/batch_id={batch_id}")
     batch.unpersist()
 
 
@@ -45,7 +28,7 @@ def stream_star_append(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root, scratch_path(spark, "stream_warehouse"))
     summaries = wh.table("load_summaries")
     q = read_log_stream(spark, source, base).writeStream \
-        .foreachBatch(lambda df, _bid: apply_batch(df, wh, summaries)) \
+        .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, wh, summaries)) \
         .option("checkpointLocation", wh.table("_checkpoint")).trigger(availableNow=True).start()
     q.awaitTermination()
-    return spark.read.parquet(summaries).orderBy("load_date", "table")
+    return spark.read.parquet(summaries).drop("batch_id").orderBy("load_date", "table")

@@ -8,6 +8,7 @@ from searchlake.plans.daily import Warehouse, load_day, load_days, user_day_batc
 from searchlake.plans.star import Star
 from searchlake.session import scratch_path
 from searchlake.sources.tables import read_table
+from searchlake.streaming.star_append import apply_batch
 
 
 def rows(df, drop=()):
@@ -43,3 +44,34 @@ def test_three_daily_loads_equal_one_pass(spark, data_dir):
     before = wh.fact().where(F.col("event_id").isNotNull()).count()
     load_days(wh, [days[-1]])
     assert wh.fact().where(F.col("event_id").isNotNull()).count() == before
+
+
+def test_parts_late_days_and_replays_equal_a_clean_load(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    log = read_table(spark, root, "search_log")
+    days = sorted(r[0] for r in log.select("log_date").distinct().collect())[:2]
+    clean = Warehouse(spark, root, scratch_path(spark, "clean"))
+    load_days(clean, days)
+
+    # The second day comes first; the first one late, in two parts, of which one is sent twice.
+    wh = Warehouse(spark, root, scratch_path(spark, "parts"))
+    half = F.pmod(F.xxhash64(*log.columns), F.lit(2))
+    summaries = wh.table("summaries")
+    apply_batch(log.where(F.col("log_date") == days[1]), 0, wh, summaries)
+    early = wh.read_state("dim_network").collect()
+    for batch_id, part in [(1, 0), (2, 1), (2, 1)]:
+        apply_batch(log.where((F.col("log_date") == days[0]) & (half == part)), batch_id, wh, summaries)
+
+    for name, key in [("dim_category", "category_key"), ("dim_platform", "platform_key"),
+                      ("dim_network", "network_key"), ("dim_subscription", "subscription_key")]:
+        assert rows(wh.read_state(name), [key]) == rows(clean.read_state(name), [key]), name
+    assert rows(wh.read_state("dim_user")) == rows(clean.read_state("dim_user"))
+    keys = ["user_plan_key", "subscription_key"]
+    assert sorted(map(str, rows(wh.read_state("bridge_user_plan"), keys))) \
+        == sorted(map(str, rows(clean.read_state("bridge_user_plan"), keys)))
+    assert set(early) <= set(wh.read_state("dim_network").collect())  # issued keys stay
+
+    def named(w):
+        facts = w.fact().join(w.read_state("dim_network"), "network_key", "left")
+        return sorted(map(str, facts.select("date_key", "event_id", "proxy_isp", "network_type").collect()))
+    assert named(wh) == named(clean)
