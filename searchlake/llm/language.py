@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from searchlake.llm.words import MEMO_WORDS
+from searchlake.llm.words import MEMO_WORDS, returns_memory
 
 GRAM_SIZES = (2, 3)
 #: Labelled documents of each language that the model is fitted on (an expected number), and n-grams it keeps.
@@ -156,6 +156,7 @@ def label_languages(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALT
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
+    @returns_memory
     def label(batches):
         labeller = LanguageLabeller(held.value, penalty)
         names = held.value["languages"]

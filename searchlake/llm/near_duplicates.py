@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.bloom import possible_texts
 from searchlake.llm.components import connected_components
-from searchlake.llm.words import min_hashes, mix, shingle_hashes, word_hashes
+from searchlake.llm.words import min_hashes, mix, returns_memory, shingle_hashes, word_hashes
 from searchlake.session import materialize
 
 #: Bands in each of the two collections, and min-hashes in a band. At a similarity
@@ -47,6 +47,7 @@ def table_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np
 def shingle_sketches(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, set_hi, set_lo, keys)``: size, 128-bit fingerprint and table keys of each set."""
 
+    @returns_memory
     def sketch(batches):
         for batch in batches:
             sizes, marks, keys = [], [], []
@@ -84,6 +85,7 @@ def _centre_pairs(keys: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, centre, linked)``: whether the full shingle sets of a pair are alike."""
 
+    @returns_memory
     def compare(batches):
         @lru_cache(8)
         def shingles(text):
@@ -107,6 +109,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def _rarity(docs: DataFrame) -> np.ndarray:
     """How many shingles of ``docs`` fall on each of ``COUNTERS`` counters."""
 
+    @returns_memory
     def count(batches):
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
@@ -153,6 +156,7 @@ def _prefix_pairs(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     texts = materialize(apart.join(possible_texts(docs, apart.select("doc_id")), "doc_id"), "apart")
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(texts.select("text")))
 
+    @returns_memory
     def keys(batches):
         for batch in batches:
             out, counts = [], []

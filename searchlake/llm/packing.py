@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from searchlake.llm.words import keep_one
+from searchlake.llm.words import keep_one, returns_memory
 from searchlake.session import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -122,6 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int
     of ``docs`` gives at least one piece. Longer ones are cut into full pieces, of
     which the first may be shorter. ``ids`` holds little-endian unsigned 32-bit ids.
     """
+    @returns_memory
     def cut(batches):
         ids_of = token_ids(tokenizer_file)
         for batch in batches:
@@ -132,7 +133,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int
                     cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                     rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield _pieces(rows)
-        pa.default_memory_pool().release_unused()  # the worker waits for its next task without the texts' buffers
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.llm.bloom import possible_texts
-from searchlake.llm.words import SHINGLE_WORDS, mix, shingle_hashes, word_hashes
+from searchlake.llm.words import SHINGLE_WORDS, mix, returns_memory, shingle_hashes, word_hashes
 from searchlake.session import materialize
 
 MIN_WORDS = 50
@@ -54,6 +54,7 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
     width = min_words - SHINGLE_WORDS + 1
     salts = mix(np.arange(1, hashes + 1, dtype=np.uint64))
 
+    @returns_memory
     def windows(batches):
         for batch in batches:
             ids, marks, spans = [], [], []
@@ -131,6 +132,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int =
         windows.join(firsts, "signature").where("doc_id > first_id").groupBy("doc_id", "first_id")
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "pairs")
 
+    @returns_memory
     def verify(batches):
         @lru_cache(16)
         def shingles(text):

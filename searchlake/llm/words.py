@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -61,6 +63,16 @@ def keep_one(name: str, make: Callable):
     return _KEPT[name]
 
 
+def returns_memory(task: Callable) -> Callable:
+    """``task`` over Arrow batches, after which its worker gives the batches' buffers back to the system."""
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (two multiply-and-shift steps)."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -115,12 +127,20 @@ def remove_spans(docs: DataFrame, spans: DataFrame, word: str = WORD) -> DataFra
     ``spans`` has one row per document, with an array of ``{start, stop}`` that
     count matches of ``word``. Documents that lose all their words are left out.
     """
-    @F.udf("string", useArrow=True)
-    def cut(text, found):
-        return cut_words(text, join_spans([(s["start"], s["stop"]) for s in found]), word) if found else text
-
+    @returns_memory
+    def cut(batches):
+        for batch in batches:
+            spans, texts = batch.column("_spans").to_pylist(), batch.column("text").to_pylist()
+            texts = [cut_words(t, join_spans([(s["start"], s["stop"]) for s in found]), word) if found and t else t
+                     for t, found in zip(texts, spans)]
+            left = [not found or bool(t and re.search(word, t)) for t, found in zip(texts, spans)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in docs_columns],
+                names=docs_columns).filter(pa.array(left, pa.bool_()))
+
+    docs_columns = docs.columns
     spans = materialize(spans.select("doc_id", F.col("spans").alias("_spans")), "spans")
     marked = mark_possible(docs, "doc_id", spans.select("doc_id"))
-    changed = (marked.where("_possible").join(spans, "doc_id", "left").withColumn("text", cut("text", "_spans"))
-               .where(F.col("_spans").isNull() | F.col("text").rlike(word)))
-    return marked.where("not _possible").select(*docs.columns).union(changed.select(*docs.columns))
+    changed = (marked.where("_possible").join(spans, "doc_id", "left").select(*docs_columns, "_spans")
+               .mapInArrow(cut, docs.schema))
+    return marked.where("not _possible").select(*docs_columns).union(changed)
