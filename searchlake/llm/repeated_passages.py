@@ -8,7 +8,11 @@ Documents whose windows share a signature are joined, and the windows' intervals
 are verified on the words of both texts.
 
 Each passage is compared with the first document that has its signature, so a
-passage that recurs in any number of documents costs one comparison in each.
+passage that recurs in any number of documents costs one comparison in each. The
+first document may have no more than a common line of it. What stays unmatched is
+therefore grouped anew by longer signatures: by every stretch of passage length as
+a whole, which finds all exact repeats, and by several minima of it at once, more
+in each round, which separates passages that only share a line from near copies.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ MIN_WORDS = 50
 #: 0.1 if repeated exactly and 0.3 at a similarity of 0.8, and so by all with 0.0001 and 0.01.
 HASHES = 4
 SIMILARITY = 0.8
+#: Minima that a signature of an unmatched stretch joins, by round, and such signatures per stretch.
+#: At a similarity of 0.8 two stretches share none of the first round's with a chance of 0.015.
+MINIMA, MINIMA_SETS = (4, 16, 64), 8
 
 
 def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
@@ -116,16 +123,104 @@ def shared_passages(a: np.ndarray, b: np.ndarray, spans: list[tuple[int, int]],
             if e + more - s >= min_words]
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES,
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, start, stop, first_id, first_start, first_stop)``: passages that an earlier document has.
+def unmatched_starts(a: np.ndarray, b: np.ndarray, spans: list[tuple[int, int]], passages: list[tuple[int, int]],
+                     width: int) -> np.ndarray:
+    """Whether the stretch of ``width`` shingles from each place of ``a`` shares one with ``b`` but is in no passage.
 
-    ``docs (doc_id, text)`` must have no doc_id twice. Spans count words from 0
-    and leave out ``stop``. A passage has at least ``min_words`` words and shares
-    ``similarity`` of its five-word shingles with the one of document ``first_id``,
-    the smaller id. Null and shorter texts have none; repeats within a document don't count.
+    Stretches lie inside ``spans``; ``passages`` count words.
+    """
+    starts = np.zeros(max(0, len(a) - width + 1), bool)
+    for start, stop in spans:
+        starts[start:max(start, stop - width + 1)] = True
+    shared = np.concatenate([[0], np.cumsum(np.isin(a, b))])
+    starts &= shared[width:] > shared[:len(starts)]
+    for start, stop in passages:
+        starts[start:max(start, stop - SHINGLE_WORDS + 1 - width + 1)] = False
+    return starts
+
+
+def runs(marks: np.ndarray) -> list[tuple[int, int]]:
+    """``(start, stop)`` of the stretches of true ``marks``."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]])))
+    return [(start, stop) for start, stop in edges.reshape(-1, 2).tolist()]
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each stretch of ``width`` values."""
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - width + reach], values[width - reach:])
+
+
+def stretch_signatures(shingles: np.ndarray, whole: np.ndarray, near: np.ndarray, width: int,
+                       minima: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the stretches of ``width`` shingles, with the first and last start of each run that has one.
+
+    Starts marked in ``whole`` get a hash of the whole stretch, those in ``near``
+    ``MINIMA_SETS`` hashes of ``minima`` min-hashes each.
+    """
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+    signatures = [(whole, mix(total[width:] - total[:-width]))] if whole.any() else []
+    for k in range(MINIMA_SETS if near.any() else 0):
+        joined = np.full(len(near), k + 1, np.uint64)
+        for salt in mix(np.arange(k * minima, (k + 1) * minima, dtype=np.uint64) + np.uint64(1000 * minima)):
+            joined = mix(joined * np.uint64(31) + sliding_minimum(mix(shingles ^ salt), width))
+        signatures.append((near, joined))
+    out = []
+    for marks, values in signatures:
+        at = np.flatnonzero(marks)
+        new = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (values[at[1:]] != values[at[:-1]])]))
+        out.append((values[at[new]], at[new], at[np.append(new[1:], len(at)) - 1]))
+    return tuple(map(np.concatenate, zip(*out))) if out else (shingles[:0], np.empty(0, int), np.empty(0, int))
+
+
+def unmatched_windows(docs: DataFrame, unmatched: DataFrame, passages: DataFrame, first: bool, minima: int,
+                      min_words: int, similarity: float) -> DataFrame:
+    """``(signature, doc_id, start, stop)`` of the ``unmatched`` stretches that no passage found by now covers.
+
+    Whole stretches are hashed in the ``first`` round only, as that settles them.
+    Near copies count where the part found by now is too small to make a passage.
+    """
+    width = min_words - SHINGLE_WORDS + 1
+    enough = 2 * similarity / (1 + similarity) * width
+
+    @returns_memory
+    def windows(batches):
+        for batch in batches:
+            parts = []
+            for doc_id, starts, found, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                shingles = shingle_hashes(word_hashes(text.as_py()))
+                marks, known = np.zeros(len(shingles) - width + 1, bool), np.zeros(len(shingles), bool)
+                for s in starts:
+                    marks[s["start"]:s["stop"]] = True
+                for s in found or []:
+                    known[s["start"]:s["stop"] - SHINGLE_WORDS + 1] = True
+                known = np.concatenate([[0], np.cumsum(known)])
+                known = known[width:] - known[:-width]
+                signature, low, high = stretch_signatures(
+                    shingles, marks & (known < width) & first, marks & (known < enough), width, minima)
+                parts.append((signature, np.full(len(low), doc_id, np.int64), low, high + width))
+            if parts:
+                signature, ids, low, high = map(np.concatenate, zip(*parts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signature.view(np.int64)), pa.array(ids), pa.array(low.astype(np.int32)),
+                     pa.array(high.astype(np.int32))], names=["signature", "doc_id", "start", "stop"])
+
+    def spans(rows, name):
+        return rows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name))
+
+    rest = materialize(spans(unmatched, "starts").join(spans(passages, "found"), "doc_id", "left"), "unmatched")
+    return (rest.join(possible_texts(docs, rest.select("doc_id")), "doc_id").select("doc_id", "starts", "found", "text")
+            .mapInArrow(windows, "signature long, doc_id long, start int, stop int"))
+
+
+def compare_with_first(docs: DataFrame, windows: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Passages that documents share with the first one of the same signature, as ``repeated_passages`` has them.
+
+    Rows without ``first_start`` have the starts of stretches that share less than a passage with it.
     """
-    windows = materialize(passage_windows(docs, min_words, hashes), "windows")
     firsts = windows.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
         .where("first_id < last_id").drop("last_id")
     pairs = materialize(
@@ -143,8 +238,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int =
             for doc_id, first_id, spans, text, first in zip(*(c if k > 2 else c.to_pylist()
                                                               for k, c in enumerate(batch.columns))):
                 inside = [(s["start"], s["stop"]) for s in spans]
-                rows += [(doc_id, s, e, first_id, bs, be) for s, e, bs, be in shared_passages(
-                    shingles(text.as_py()), shingles(first.as_py()), inside, min_words, similarity)]
+                a, b = shingles(text.as_py()), shingles(first.as_py())
+                found = shared_passages(a, b, inside, min_words, similarity)
+                rows += [(doc_id, s, e, first_id, bs, be) for s, e, bs, be in found]
+                rest = unmatched_starts(a, b, inside, [f[:2] for f in found], min_words - SHINGLE_WORDS + 1)
+                rows += [(doc_id, s, e, first_id, None, None) for s, e in runs(rest)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
                 names=["doc_id", "start", "stop", "first_id", "first_start", "first_stop"])
@@ -153,3 +251,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int =
     return (pairs.join(texts, "doc_id").join(texts.toDF("first_id", "first_text"), "first_id")
             .select("doc_id", "first_id", "spans", "text", "first_text")
             .mapInArrow(verify, "doc_id long, start long, stop long, first_id long, first_start long, first_stop long"))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES,
+                      similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, start, stop, first_id, first_start, first_stop)``: passages that an earlier document has.
+
+    ``docs (doc_id, text)`` must have no doc_id twice. Spans count words from 0
+    and leave out ``stop``. A passage has at least ``min_words`` words and shares
+    ``similarity`` of its five-word shingles with the one of document ``first_id``,
+    a smaller id. Null and shorter texts have none; repeats within a document don't count.
+    """
+    windows, passages = materialize(passage_windows(docs, min_words, hashes), "windows"), None
+    for minima in (*MINIMA, None):
+        compared = materialize(compare_with_first(docs, windows, min_words, similarity), "compared")
+        found, unmatched = compared.where("first_start is not null"), compared.where("first_start is null")
+        passages = found if passages is None else passages.union(found)
+        if minima is None or unmatched.isEmpty():
+            break
+        windows = materialize(unmatched_windows(docs, unmatched, passages, minima == MINIMA[0], minima, min_words,
+                                                similarity), "windows")
+    return passages.distinct()

@@ -93,6 +93,17 @@ def test_repeated_passages(documents):
     assert cut[7].key == "k" and repeated_passages(documents([])).count() == 0
 
 
+def test_repeated_passages_made_of_common_lines(documents):
+    # The first documents have one line each; later ones share two lines in a row, exactly or with an edit.
+    lines = [text(100 + k, 45) for k in range(24)]
+    passages = [f"{a} {b}" for a, b in zip(lines[::2], lines[1::2])]
+    texts = [f"{text(200 + k)} {line} {text(300 + k)}" for k, line in enumerate(lines)]
+    texts += [f"{text(400 + k)} {p}" for k, p in enumerate(passages)]
+    texts += [f"{edited(p, 45) if k % 3 == 0 else p} {text(500 + k)}" for k, p in enumerate(passages)]
+    found = {r.doc_id: (r.start, r.stop, r.first_id) for r in repeated_passages(documents(texts)).collect()}
+    assert found == {36 + k: (0, 90, 24 + k) for k in range(12)}
+
+
 def test_cutting_words():
     assert join_spans([(5, 7), (0, 2), (2, 3)]) == [(0, 3), (5, 7)]
     assert cut_words("a  b\nc d e", [(1, 3)]) == "a   d e"
