@@ -95,3 +95,29 @@ def test_pipeline_stages(documents, spark, tmp_dir):
     assert {r.doc_id: " ".join(r.text.split()) for r in docs.collect()} == {
         0: base, 4: "start of it end of it", 5: texts[5], 6: "three " + rest}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, tmp_dir).count() == 4
+
+
+def test_benchmark_passages_leave_rows_with_repeated_and_null_ids(documents, spark, tmp_dir):
+    import corpus_pipeline
+
+    item = " ".join(f"q{k}" for k in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").coalesce(1).write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rows = [(5, f"loaded twice {item} end"), (5, f"loaded twice {item} end"), (None, f"no id {item} here"),
+            (None, f"another one {item} without"), (7, f"one text {item} of seven"), (7, "other text of seven")]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "k") for i, t in rows], documents([]).schema).coalesce(1)
+    cut = corpus_pipeline.cut_benchmark_passages(spark, docs, tmp_dir)
+    assert cut.columns == docs.columns
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in cut.collect()) == [
+        (0, "another one without"), (0, "no id here"), (5, "loaded twice end"), (5, "loaded twice end"),
+        (7, "one text of seven"), (7, "other text of seven")]
+
+
+def test_near_duplicates_with_repeated_and_null_ids(documents, spark, tmp_dir):
+    import corpus_pipeline
+
+    rows = [(5, "a text loaded twice over"), (5, "a text loaded twice over"), (None, "no id at all here"),
+            (None, "no id at all here"), (7, "one text of number seven"), (7, "other text of number seven")]
+    docs = spark.createDataFrame([(i, t, None, None, 0, "k") for i, t in rows], documents([]).schema).coalesce(1)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, tmp_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, rows[2][1]), (5, rows[0][1]), (7, rows[4][1]), (7, rows[5][1])]
