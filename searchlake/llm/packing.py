@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,8 @@ class TokenIds:
     If its merges are ranked by id, ``tiktoken`` makes the same ids in a quarter of
     the time. A new piece starts at every space before a visible character, so the
     distinct stretches between spaces are encoded once for many texts, in one call.
+    Texts that hold the string of an added token, such as an end mark, are encoded
+    by the tokenizer itself, which gives it the token's id.
     """
 
     SPACE = frozenset("\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | \
@@ -76,8 +80,11 @@ class TokenIds:
 
     def __init__(self, tokenizer_file: str):
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
-        ranks = byte_ranks(json.loads(tokenizer.to_str()))
+        tokenizer.encode_special_tokens = True  # so that every stretch starts with an ordinary token
+        settings = json.loads(tokenizer.to_str())
+        self.tokenizer_file = tokenizer_file
+        self.added = "|".join(re.escape(t["content"]) for t in settings["added_tokens"])
+        ranks = byte_ranks(settings)
         if ranks:
             self.encode = tiktoken.Encoding("bytes", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         else:
@@ -86,8 +93,21 @@ class TokenIds:
         self.after_space = np.zeros(max(names.values()) + 1, bool)
         self.after_space[[k for name, k in names.items() if name.startswith("\u0120")]] = True  # how files write a space
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer as its file sets it up, loaded for the first text that needs it."""
+        return Tokenizer.from_file(self.tokenizer_file)
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
+        out = self.ordinary(texts)
+        if self.added:
+            for k in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, self.added), False)).tolist():
+                out[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32)
+        return out
+
+    def ordinary(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text with the strings of special tokens taken for ordinary text."""
         parts = pc.split_pattern(pc.fill_null(texts, ""), " ")
         coded = parts.flatten().dictionary_encode()
         place, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()

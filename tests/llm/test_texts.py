@@ -3,11 +3,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from searchlake.llm.decontamination import find_benchmark_passages
 from searchlake.llm.language import LanguageLabeller, fit_languages, label_languages
-from searchlake.llm.packing import pack_documents, plan_sequences, tokenizer_path
+from searchlake.llm.packing import TokenIds, pack_documents, plan_sequences, tokenizer_path
 from searchlake.llm.quality_rules import FEATURES, cover, decision_list, learn_rules, text_measures, with_features
 from searchlake.llm.token_counts import count_tokens, ranked_pieces
 
@@ -23,9 +24,15 @@ def test_token_counts_match_the_tokenizer(documents):
     assert got == [len(exact.encode(t or "", add_special_tokens=False).ids) for t in ODD]
 
 
+def test_added_tokens_inside_texts_get_their_ids():
+    exact = Tokenizer.from_file(tokenizer_path())
+    texts = [*ODD, "one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|>", "<|endoftext |>"]
+    got = TokenIds(tokenizer_path())(pa.array(texts))
+    assert [ids.tolist() for ids in got] == [exact.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_a_round_trip(documents):
     exact = Tokenizer.from_file(tokenizer_path())
-    exact.encode_special_tokens = True
     texts, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(documents(ODD * 5), length=64).collect():
         assert len(r.ids) == 4 * r.length
