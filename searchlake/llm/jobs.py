@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.llm.alignment import align_tokens
 from searchlake.llm.decontamination import find_benchmark_passages
 from searchlake.llm.language import fit_languages, label_languages
+from searchlake.llm.manifest import fold, merkle_manifest, proof_digest, record_digest
+from searchlake.llm.mixing import mix_sources
 from searchlake.llm.near_duplicates import near_duplicate_groups
 from searchlake.llm.packing import SEQUENCE_TOKENS, pack_pieces, token_pieces, tokenizer_path
 from searchlake.llm.quality_rules import decision_list, learn_rules, text_measures, with_features
@@ -82,3 +85,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return with_features(measures).withColumn("rule", decision_list(rules)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("rule").isNull()).alias("kept"), "rule")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how common their links are."""
+    aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("alignment") == "", F.lit("")).otherwise(F.sha2(F.col("alignment").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("alignment")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of half as many words again takes of each document, sources weighing 3, 1 and 2 in turn."""
+    pieces = mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
+    return pieces.groupBy("row").agg(
+        *[F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")], F.sum("taken").alias("taken")).drop("row")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document against the table's root, tried on documents that lost their line breaks."""
+    def digest(text):
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    docs = _table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = F.when(tampered & F.contains("text", F.lit("\n")), digest(F.replace("text", F.lit("\n"), F.lit(""))))
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("digest"), changed.alias("changed"))
+    proved = merkle_manifest(leaves, F.col("source"), [F.col("doc_id").asc_nulls_first()])
+    folded = fold(F.coalesce("changed", "digest"), F.col("siblings"))
+    return proved.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+                         proof_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root")) \
+                 .withColumn("verified", F.col("folded_root") == F.col("root"))
