@@ -127,6 +127,7 @@ def merkle_manifest(leaves: DataFrame, tree: Column, order: list[Column]) -> Dat
     the root; :func:`fold` computes the root from it. No leaves give no rows. Columns of
     map type can't be carried along.
     """
+    leaves = materialize(leaves, "digests")  # sorting over ranges reads its input twice
     tables, subroots = climb(place_in_trees(leaves, tree, [*order, F.col("digest").asc()]))
     named = subroots.select(F.col("_tree").alias("_name"), "digest")
     upper, root = climb(place_in_trees(named, F.lit(0), [F.col("_name").asc_nulls_first()]))
