@@ -29,21 +29,18 @@ from tokenizers import Tokenizer
 
 from searchlake.llm.packing import PIECE, byte_ranks, in_parts
 from searchlake.llm.words import keep_one, returns_memory
-from searchlake.session import materialize
 
 #: Where a space begins a new token under both tokenizers; one that ends a text stays with what it follows.
 STRETCH = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Bytes of text in a block; a longer text makes a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Stretches that the second tokenizer gets in one string; it slows down over long ones.
 LINE_STRETCHES = 50
 #: Pairs of ids are written as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 32
 
-BLOCK = ("block long, doc_ids array<long>, doc_sizes array<int>, stretches array<int>, "
-         "groups array<string>, figures array<int>, links array<int>, pairs array<long>, counts array<long>")
-ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-           "alignment string")
+ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, alignment string, "
+           "block long, links array<int>, pairs array<long>, counts array<long>")
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,7 +137,7 @@ class Aligner:
 
 
 def aligned_block(block: int, doc_ids: pa.Array, texts: pa.Array, align: Aligner) -> pa.RecordBatch:
-    """One row: the documents as numbers of distinct stretches, these aligned, and their links counted."""
+    """The documents of one block under both tokenizers; see :func:`align_tokens`."""
     split = [STRETCH.split(" " + t) if t else [] for t in texts.to_pylist()]
     coded = pa.array([s for stretches in split for s in stretches], pa.string()).dictionary_encode()
     stretches, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -164,53 +161,39 @@ def aligned_block(block: int, doc_ids: pa.Array, texts: pa.Array, align: Aligner
     doc = np.repeat(np.arange(len(split)), sizes)
     lost = np.unique(doc[places < 0])
     places, sizes[lost] = places[~np.isin(doc, lost)], 0
-    pairs, links = np.unique(links, return_inverse=True)
-    times = np.repeat(np.bincount(places, minlength=len(figures)), figures[:, 3])
-    counts = np.bincount(links, times, len(pairs)).astype(np.int64)
-    columns = [doc_ids, sizes, places, pa.concat_arrays(groups), figures.reshape(-1), links, pairs, counts]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-    columns = [c.cast(k) if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), *[pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]],
-        names=[f.split()[0] for f in BLOCK.split(", ")])
-
-
-def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of the rows of ``values`` over consecutive runs of the given sizes."""
-    before = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, 0, dtype=np.int64)])
-    ends = np.cumsum(sizes)
-    return before[ends] - before[ends - sizes]
 
-
-def with_counts(blocks: pa.Table, totals: pa.Table) -> pa.Table:
-    """The documents of one block, given ``(pair, total, best)`` for every pair it has."""
-    row = {name: blocks.column(name).combine_chunks().flatten() for name in blocks.column_names if name != "block"}
-    sizes, places = row["doc_sizes"].to_numpy(), row["stretches"].to_numpy()
-    figures = row["figures"].to_numpy().reshape(-1, 4).astype(np.int64)
-    order = np.argsort(totals.column("pair").to_numpy())
-    stats = np.stack([totals.column(c).to_numpy()[order].astype(np.int64) for c in ("best", "total")], 1)
-    per_stretch = np.concatenate([figures, sums(stats[row["links"].to_numpy()], figures[:, 3])], 1)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    totals = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(figures[places], 0)])[offsets], axis=0)
     # The strings of an Arrow array lie one after the other, so those of a document are one slice.
-    written = row["groups"].cast(pa.large_string()).take(pa.array(places))
+    written = pa.concat_arrays(groups).take(pa.array(places))
     ends = np.frombuffer(written.buffers()[1], np.int64) if len(places) else np.zeros(1, np.int64)
-    offsets = ends[np.concatenate([[0], np.cumsum(sizes)])]
-    joined = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets.tobytes()), written.buffers()[2])
-    return pa.Table.from_arrays(
-        [row["doc_ids"], *[pa.array(c) for c in sums(per_stretch[places], sizes).T], joined.cast(pa.string())],
-        names=[f.split()[0] for f in ALIGNED.split(", ")])
+    alignments = pa.LargeStringArray.from_buffers(
+        len(sizes), pa.py_buffer(ends[offsets].tobytes()), written.buffers()[2]).cast(pa.string())
+    size = figures[places, 3]
+    first = np.cumsum(figures[:, 3])[places] - size
+    links = links[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    pairs, links, counts = np.unique(links, return_inverse=True, return_counts=True)
+
+    def in_first_row(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(sizes), pa.int32()), pa.array(values, pa.int64()))
+
+    link_ends = np.concatenate([[0], np.cumsum(totals[:, 3])])
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, *[pa.array(c, pa.int64()) for c in totals.T], alignments, pa.array([block] * len(sizes), pa.int64()),
+         pa.ListArray.from_arrays(pa.array(link_ends, pa.int32()), pa.array(links, pa.int32())),
+         in_first_row(pairs), in_first_row(counts)], names=[f.split()[0] for f in ALIGNED.split(", ")])
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Each document's tokens under both tokenizers, aligned, with the corpus-wide weight of its links.
+    """Each document's tokens under both tokenizers, aligned.
 
     ``byte_file`` is a byte-level BPE file of the ``tokenizers`` library, ``piece_file``
     a ``sentencepiece`` model that puts a space before the text; the first gets it
-    too. ``alignment`` lists the groups in order as ``a1,a2|b1;a3|b2,b3``. A link is
-    a token of each that share a byte; ``count_sum`` adds up how many links of the
-    corpus join the same two ids, ``n_best`` counts links whose second id has no
-    partner with more. Null and empty texts, and those whose bytes a tokenizer
-    changes, have no tokens: zeros and an empty string. Every row of ``docs`` gives
-    one; repeated rows count as often as they occur, and no other column is read.
+    too. ``alignment`` lists the groups in order as ``a1,a2|b1;a3|b2,b3;``. A link is
+    a token of each that share a byte: ``links`` says which of the pairs of ids that
+    the first document of its ``block`` lists. Null and empty texts, and those whose
+    bytes a tokenizer changes, have no tokens: zeros and an empty string. Every row of
+    ``docs`` gives one, and no other column than ``doc_id`` and ``text`` is read.
     """
     @returns_memory
     def tokenise(batches):
@@ -221,11 +204,33 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 yield aligned_block(block, doc_ids, texts, align)
                 block += 1
 
-    blocks = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenise, BLOCK), "aligned")
-    totals = (blocks.select(F.inline(F.arrays_zip("pairs", "counts"))).groupBy(F.col("pairs").alias("pair"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenise, ALIGNED)
+
+
+def weigh_links(aligned: DataFrame) -> DataFrame:
+    """``aligned`` without its links, but with what they count for in the whole corpus.
+
+    Two ids are as common a pair as there are links between them. ``count_sum`` adds
+    that up over a document's links; ``n_best`` counts those whose second id has no more
+    common partner. ``aligned`` is a stored result of :func:`align_tokens`; its other
+    columns may have been changed. Repeated rows count as often as they occur.
+    """
+    kept = [c for c in aligned.columns if c not in ("block", "links", "pairs", "counts")]
+
+    def weigh(docs: pa.Table, totals: pa.Table) -> pa.Table:
+        totals = totals.sort_by("pair")
+        links = docs.column("links").combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy())])
+        sums = [np.diff(np.concatenate([[0], np.cumsum(totals.column(c).to_numpy()[links.flatten().to_numpy()])])[ends])
+                for c in ("best", "total")]
+        return docs.select(kept).append_column("n_best", pa.array(sums[0], pa.int64())) \
+                   .append_column("count_sum", pa.array(sums[1], pa.int64()))
+
+    listed = aligned.where(F.size("pairs") > 0)
+    totals = (listed.select(F.inline(F.arrays_zip("pairs", "counts"))).groupBy(F.col("pairs").alias("pair"))
               .agg(F.sum("counts").alias("total")))
     most = F.max("total").over(Window.partitionBy(F.col("pair") % SECOND_IDS))  # at most one row per first id
-    totals = totals.withColumn("best", (F.col("total") == most).cast("int"))
-    asked = blocks.select(F.col("block").alias("asking"), F.explode("pairs").alias("pair")).join(totals, "pair")
-    aligned = blocks.groupBy("block").cogroup(asked.groupBy("asking")).applyInArrow(with_counts, ALIGNED)
-    return aligned.withColumn("alignment", F.rtrim("alignment", F.lit(";")))
+    totals = totals.withColumn("best", (F.col("total") == most).cast("long"))
+    asked = listed.select(F.col("block").alias("asking"), F.explode("pairs").alias("pair")).join(totals, "pair")
+    schema = aligned.select(*kept, F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum")).schema
+    return aligned.groupBy("block").cogroup(asked.groupBy("asking")).applyInArrow(weigh, schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.llm.alignment import align_tokens
+from searchlake.llm.alignment import align_tokens, weigh_links
 from searchlake.llm.decontamination import find_benchmark_passages
 from searchlake.llm.language import fit_languages, label_languages
 from searchlake.llm.manifest import fold, merkle_manifest, proof_digest, record_digest
@@ -90,8 +90,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in each document, and how common their links are."""
     aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
-    digest = F.when(F.col("alignment") == "", F.lit("")).otherwise(F.sha2(F.col("alignment").cast("binary"), 256))
-    return aligned.withColumn("groups_sha256", digest).drop("alignment")
+    groups = F.substring("alignment", F.lit(1), F.length("alignment") - 1).cast("binary")  # without the last semicolon
+    digest = F.when(F.col("alignment") == "", F.lit("")).otherwise(F.sha2(groups, 256))
+    return weigh_links(materialize(aligned.withColumn("groups_sha256", digest).drop("alignment"), "aligned"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from searchlake.llm.alignment import align_tokens
+from searchlake.llm.alignment import align_tokens, weigh_links
 from searchlake.llm.packing import tokenizer_path
+from searchlake.session import materialize
 
 TEXTS = ["The unaligned naïveté of tokenizers, e.g. hypersegmentation.", None, "", " ", "  two  blanks  ", "\n", "a \n b\n",
          "a changed ▁ mark", "<|endoftext|> and <s> are plain text here", "日本語のテキスト 漢字 漢字", "tab\t end ", "nul\0 \x1c x",
@@ -50,11 +51,11 @@ def test_alignment_equals_brute_force(spark, documents, files):
         links = [(i, j) for i, s, e in a for j, t, f in b if s < f and t < e] if len(a) < 1000 else \
             [(i, j) for i, s, e in a for j, t, f in b[max(0, s // 5 - 9):] if s < f and t < e]
         count.update(links)
-        expected[doc_id] = (len(a), len(b), len(groups), links, ";".join(g for g, _ in groups))
+        expected[doc_id] = (len(a), len(b), len(groups), links, "".join(g + ";" for g, _ in groups))
     most = Counter()
     for (_, j), n in count.items():
         most[j] = max(most[j], n)
-    rows = align_tokens(documents(TEXTS).repartition(3), *files).collect()
+    rows = weigh_links(materialize(align_tokens(documents(TEXTS).repartition(3), *files))).collect()
     assert len(rows) == len(TEXTS)
     for r in rows:
         n_a, n_b, n_groups, links, groups = expected[r.doc_id]
@@ -64,6 +65,6 @@ def test_alignment_equals_brute_force(spark, documents, files):
 
 
 def test_no_documents_and_null_ids(spark, documents, files):
-    assert align_tokens(documents([]), *files).count() == 0
+    assert weigh_links(materialize(align_tokens(documents([]), *files))).count() == 0
     rows = align_tokens(spark.createDataFrame([(None, "a b"), (None, "a b"), (None, None)], "doc_id long, text string"), *files)
     assert sorted((r.doc_id, r.n_a) for r in rows.collect()) == [(None, 0), (None, 2), (None, 2)]
