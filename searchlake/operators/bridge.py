@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.text import norm
 from .keys import allocate_keys, max_key
+from .ledger import KeyLedger
 
 PAIR = ["user_id", "subscription_key"]
 
@@ -86,13 +87,15 @@ def observed_runs(observations: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def backfill_bridge(prior: DataFrame, observations: DataFrame, first_day: dt.date | str,
-                    last_day: dt.date | str, touch_expired: bool = False) -> DataFrame:
+                    last_day: dt.date | str, touch_expired: bool = False,
+                    ledger: KeyLedger | None = None) -> DataFrame:
     """Bridge state after loading every day from ``first_day`` to ``last_day`` in order.
 
     ``observations`` holds ``(user_id, subscription_key, day)``. An open prior
     spell continues through a run that starts on ``first_day``; every other run
     opens a spell keyed above the prior maximum, by (start, user, subscription).
-    A run ending on ``last_day`` stays open.
+    A run ending on ``last_day`` stays open. With a ``ledger``, a spell keeps the key
+    that an earlier load of its first day gave it.
     """
     f, l = F.to_date(F.lit(str(first_day))), F.to_date(F.lit(str(last_day)))
     runs = observed_runs(observations, PAIR)
@@ -118,8 +121,12 @@ def backfill_bridge(prior: DataFrame, observations: DataFrame, first_day: dt.dat
          .otherwise(F.col("last_effective_date")).alias("last_effective_date"))
 
     fresh = runs.where(~continues.eqNullSafe(True)).select(*PAIR, "run_start", "run_end")
-    keyed = allocate_keys(fresh, max_key(prior, "user_plan_key"), ["run_start", *PAIR],
-                          "user_plan_key", schemas.BRIDGE_USER_PLAN["user_plan_key"].dataType)
+    if ledger is None:
+        keyed = allocate_keys(fresh, max_key(prior, "user_plan_key"), ["run_start", *PAIR],
+                              "user_plan_key", schemas.BRIDGE_USER_PLAN["user_plan_key"].dataType)
+    else:
+        ledger.open("bridge_user_plan", max_key(prior, "user_plan_key"))
+        keyed = ledger.issue("bridge_user_plan", fresh, "run_start", [*PAIR, "run_start"], "user_plan_key")
     is_open = F.col("run_end") == l
     opened = keyed.select(
         "user_plan_key", *PAIR, F.when(is_open, 1).otherwise(0).alias("is_effective"),

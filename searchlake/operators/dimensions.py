@@ -25,6 +25,7 @@ from .. import schemas
 from ..functions.rules import classify_device, classify_isp, classify_network, flag_paid, normalize_label
 from ..functions.text import norm, slugify
 from .keys import allocate_keys, max_key
+from .ledger import KeyLedger
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,23 @@ def load_dimension_day(current: DataFrame, members: DataFrame, spec: DimensionSp
     return schemas.conform(current, spec.schema).unionByName(keyed), keyed
 
 
-def backfill_dimension(members: DataFrame, spec: DimensionSpec, prior: DataFrame | None = None
-                       ) -> DataFrame:
+def backfill_dimension(members: DataFrame, spec: DimensionSpec, prior: DataFrame | None = None,
+                       ledger: KeyLedger | None = None) -> DataFrame:
     """State after loading every day of ``members`` in date order, starting from ``prior``.
 
     ``members`` has a ``day`` column; a member's key follows its first day,
-    then its business key.
+    then its business key. Keys come from ``ledger``, or without one from the highest
+    key of ``prior``.
     """
     spark = members.sparkSession
     if prior is None:
         prior = spark.createDataFrame([], spec.schema)
     first = members.groupBy(*spec.attributes).agg(F.min("day").alias("first_day"))
     new = _new_members(first, prior, spec)
-    keyed = allocate_keys(new, max_key(prior, spec.key_col), ["first_day", *spec.business_key],
-                          spec.key_col, spec.key_type)
+    if ledger is None:
+        keyed = allocate_keys(new, max_key(prior, spec.key_col), ["first_day", *spec.business_key],
+                              spec.key_col, spec.key_type)
+    else:
+        ledger.open(spec.name, max_key(prior, spec.key_col))
+        keyed = ledger.issue(spec.name, new, "first_day", spec.business_key, spec.key_col)
     return schemas.conform(prior, spec.schema).unionByName(schemas.conform(keyed, spec.schema))

@@ -1,4 +1,4 @@
-"""Surrogate keys: consecutive numbering at scale and the key registry.
+"""Surrogate keys: consecutive numbering at scale.
 
 ``number_rows`` gives every row a consecutive integer in a total order without
 moving all rows into one task: rows are range-partitioned and sorted on the
@@ -55,22 +55,3 @@ def allocate_keys(new: DataFrame, current_max: int, order_cols: Sequence[str], k
     """Issue consecutive keys above ``current_max`` to ``new`` in ``order_cols`` order."""
     keyed = number_rows(new, order_cols, start=current_max, key_col=key_col)
     return keyed.withColumn(key_col, F.col(key_col).cast(key_type))
-
-
-def registry_entry(entity: str, df: DataFrame, key_col: str) -> DataFrame:
-    """One registry row: the highest key of ``df`` (0 when empty) with the update time."""
-    return df.agg(F.coalesce(F.max(key_col).cast("long"), F.lit(0).cast("long")).alias("current_max")) \
-             .select(F.lit(entity).alias("entity_name"), "current_max",
-                     F.localtimestamp().alias("updated_at"))
-
-
-def upsert_registry(registry: DataFrame, entries: DataFrame) -> DataFrame:
-    """Next registry state: entries replace the rows of their entities; the mark never falls."""
-    old = registry.select("entity_name", F.col("current_max").alias("old_max"),
-                          F.col("updated_at").alias("old_at"))
-    j = old.join(entries, "entity_name", "full_outer")
-    return j.select(
-        "entity_name",
-        F.greatest(F.coalesce("current_max", "old_max"), F.coalesce("old_max", "current_max"))
-         .alias("current_max"),
-        F.coalesce("updated_at", "old_at").alias("updated_at"))

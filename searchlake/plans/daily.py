@@ -6,7 +6,8 @@ Layout under the warehouse folder::
     silver/searches/date_key=...          normalised searches, replaced per day
     silver/user_plans/date_log=...        plan entries, replaced per day
     state/<table>/load_date=...           one dated state per load (dimensions,
-                                          users, bridge, key registry)
+                                          users, bridge)
+    ledger/                               which load issued which surrogate keys
     gold/fact/date_key=...                fact rows, replaced per day
     bronze/parts/log_date=.../batch_id=.. rows of days that arrive in parts
 
@@ -14,8 +15,8 @@ Parquet tables cannot be updated in place, so every stateful table is written
 as a new dated state; :func:`read_state` returns the state after a given load
 (time travel over dated copies) and the previous state is never overwritten
 while it is being read. A day may be loaded again or late: the loads after it
-are then repeated. Members of a dimension are never dropped, so a key that was
-issued names the same member for ever.
+are then repeated. Members of a dimension are never dropped, and the ledger gives a
+member or plan spell the same key in every load, so a key names the same one for ever.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from ..operators import bridge as br
 from ..operators import dimensions as dims
 from ..operators import quality
 from ..operators.facts import fact_rows, new_fact_rows
-from ..operators.keys import registry_entry, upsert_registry
+from ..operators.ledger import KeyLedger
 from ..operators.matching import fit_catalog
 from ..operators.users import backfill_users, upsert_users
 from ..session import materialize, scratch_path
@@ -48,7 +49,6 @@ STATE_TABLES = {
     "dim_subscription": schemas.DIM_SUBSCRIPTION,
     "dim_user": schemas.DIM_USER,
     "bridge_user_plan": schemas.BRIDGE_USER_PLAN,
-    "sk_registry": schemas.KEY_REGISTRY,
 }
 PRIOR_TABLES = {"dim_subscription": "prior_subscriptions", "dim_user": "prior_users",
                 "bridge_user_plan": "prior_plan_spells"}
@@ -100,6 +100,10 @@ class Warehouse:
     def table(self, *parts: str) -> str:
         return "/".join([self.path.rstrip("/"), *parts])
 
+    @property
+    def ledger(self) -> KeyLedger:
+        return KeyLedger(self.spark, self.table("ledger"))
+
     def state_path(self, name: str) -> str:
         return self.table("state", name)
 
@@ -249,7 +253,7 @@ def _apply_run(wh: Warehouse, etl_dates: list[str], bronze: DataFrame, catalog:
         ("dim_subscription", dims.SUBSCRIPTION, dims.subscription_members(plans)),
     ]:
         current = wh.read_state(name)  # the latest: keys issued by later loads stay as well
-        nxt = dims.backfill_dimension(members, spec, current)
+        nxt = dims.backfill_dimension(members, spec, current, wh.ledger)
         states[name] = wh.write_state(name, nxt, iso)
         summary.append((name, wh.last_counts[name]))
 
@@ -259,7 +263,7 @@ def _apply_run(wh: Warehouse, etl_dates: list[str], bronze: DataFrame, catalog:
 
     pairs = br.plan_pairs(plans, states["dim_subscription"])
     bridge = br.backfill_bridge(wh.read_state("bridge_user_plan", before=first.isoformat()), pairs,
-                                first, last, touch_expired)
+                                first, last, touch_expired, wh.ledger)
     states["bridge_user_plan"] = wh.write_state("bridge_user_plan", bridge, iso)
     summary.append(("bridge_user_plan", wh.last_counts["bridge_user_plan"]))
 
@@ -272,15 +276,6 @@ def _apply_run(wh: Warehouse, etl_dates: list[str], bronze: DataFrame, catalog:
         publish(loaded)
     summary.append(("fact_customer_search", added))
 
-    entries = None
-    for name, key in [("dim_category", "category_key"), ("dim_platform", "platform_key"),
-                      ("dim_network", "network_key"), ("dim_subscription", "subscription_key"),
-                      ("bridge_user_plan", "user_plan_key")]:
-        e = registry_entry(name, states[name], key)
-        entries = e if entries is None else entries.unionByName(e)
-    registry = upsert_registry(wh.read_state("sk_registry", before=first.isoformat()), entries)
-    wh.write_state("sk_registry", registry, iso)
-
     return [(etl_dates[-1], table, int(n)) for table, n in summary]
 
 

@@ -19,7 +19,6 @@ from ..functions.dates import date_key_of, event_time
 from ..functions.text import norm
 from ..operators import bridge as br
 from ..operators import profiling, quality, reports
-from ..operators.keys import registry_entry, upsert_registry
 from ..operators.marts import user_months as _user_months
 from ..operators.matching import catalog_model, char_ngrams, keyword_slugs
 from ..session import scratch_path
@@ -197,18 +196,14 @@ def fact_search_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_registry_state(spark: SparkSession, root: str) -> DataFrame:
-    """Highest key issued per entity after all loads, as the key registry holds it."""
-    st = star(spark, root)
-    entries = [registry_entry("dim_category", st.dim_category, "category_key"),
-               registry_entry("dim_platform", st.dim_platform, "platform_key"),
-               registry_entry("dim_network", st.dim_network, "network_key"),
-               registry_entry("dim_subscription", st.dim_subscription, "subscription_key"),
-               registry_entry("bridge_user_plan", st.bridge, "user_plan_key")]
-    allentries = entries[0]
-    for e in entries[1:]:
-        allentries = allentries.unionByName(e)
-    empty = spark.createDataFrame([], schemas.KEY_REGISTRY)
-    return upsert_registry(empty, allentries).select("entity_name", "current_max")
+    """Highest key issued per entity after all loads, as the key ledger holds it."""
+    return star(spark, root).loaded_ledger[0].marks().select("entity_name", "current_max")
+
+
+def surrogate_key_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Which daily load issued which surrogate keys, for every day and keyed table."""
+    ledger, tables = star(spark, root).loaded_ledger
+    return ledger.daily(read_table(spark, root, "search_log").select("log_date"), list(tables))
 
 
 def plan_spell_flow_daily(spark: SparkSession, root: str) -> DataFrame:

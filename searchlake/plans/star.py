@@ -26,10 +26,11 @@ from ..functions.dates import date_parts, date_spine
 from ..operators import bridge as br
 from ..operators import dimensions as dims
 from ..operators.facts import fact_rows
+from ..operators.ledger import KeyLedger
 from ..operators.marts import mart_plan_month, mart_search_base, mart_search_category
 from ..operators.matching import keyword_slugs, match_keywords
 from ..operators.users import backfill_users
-from ..session import materialize
+from ..session import materialize, scratch_path
 from ..sources.tables import read_table
 from .silver import normalize_searches, user_plans
 
@@ -96,27 +97,35 @@ class Star:
         return materialize(user_plans(self.raw_log), "silver_user_plans", partition_by="date_log")
 
     # ---- dimensions ---------------------------------------------------
+    @cached_property
+    def ledger(self) -> KeyLedger:
+        """Issues the keys of the dimensions and of plan spells; each load is a landing day."""
+        return KeyLedger(self.spark, scratch_path(self.spark, "key_ledger"))
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return dim_date(self.spark)
 
     @cached_property
     def dim_category(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.category_members(self.searches), dims.CATEGORY))
+        return materialize(dims.backfill_dimension(dims.category_members(self.searches), dims.CATEGORY,
+                                                   ledger=self.ledger))
 
     @cached_property
     def dim_platform(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.platform_members(self.searches), dims.PLATFORM))
+        return materialize(dims.backfill_dimension(dims.platform_members(self.searches), dims.PLATFORM,
+                                                   ledger=self.ledger))
 
     @cached_property
     def dim_network(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.network_members(self.searches), dims.NETWORK))
+        return materialize(dims.backfill_dimension(dims.network_members(self.searches), dims.NETWORK,
+                                                   ledger=self.ledger))
 
     @cached_property
     def dim_subscription(self) -> DataFrame:
         prior = read_table(self.spark, self.root, "prior_subscriptions")
         return materialize(dims.backfill_dimension(dims.subscription_members(self.plans),
-                                                   dims.SUBSCRIPTION, prior))
+                                                   dims.SUBSCRIPTION, prior, self.ledger))
 
     @cached_property
     def dim_user(self) -> DataFrame:
@@ -133,7 +142,14 @@ class Star:
         prior = read_table(self.spark, self.root, "prior_plan_spells")
         first, last = self.window
         return materialize(br.backfill_bridge(prior, self.plan_observations, first, last,
-                                              touch_expired=self.touch_expired))
+                                              touch_expired=self.touch_expired, ledger=self.ledger))
+
+    @cached_property
+    def loaded_ledger(self) -> tuple[KeyLedger, dict[str, DataFrame]]:
+        """The ledger after all loads, and the tables whose keys it issued."""
+        tables = {"dim_category": self.dim_category, "dim_platform": self.dim_platform, "dim_network": self.dim_network,
+                  "dim_subscription": self.dim_subscription, "bridge_user_plan": self.bridge}
+        return self.ledger, tables
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -65,7 +65,8 @@ FACT_SEARCH = _struct(
     ("sub3_keyword_category", I),
 )
 
-KEY_REGISTRY = _struct(("entity_name", S), ("current_max", L), ("updated_at", TS))
+KEY_RANGES = _struct(("entity_name", S), ("load_id", S), ("members", L), ("issued", L), ("first_key", L), ("last_key", L),
+                     ("updated_at", TS))
 
 MART_SEARCH_BASE = _struct(
     ("event_id", S), ("date_key", S), ("day", I), ("month", I), ("year", I), ("day_of_week", I),
