@@ -41,6 +41,11 @@ class KeyLedger:
         return self.ranges().groupBy("entity_name").agg(F.max("last_key").alias("current_max"),
                                                         F.max("updated_at").alias("updated_at"))
 
+    def keys(self, entity: str) -> DataFrame:
+        """``(issued_key, load_id)`` of every key of ``entity`` that a load issued."""
+        return read_or_empty(self.spark, f"{self.path}/keys/{entity}", T.StructType([
+            T.StructField("issued_key", T.LongType()), T.StructField("load_id", T.StringType())]))
+
     def _reserve(self, rows: list[tuple]) -> None:
         frame = self.spark.createDataFrame([(*r, None) for r in rows], schemas.KEY_RANGES).coalesce(1)
         table_append(frame.withColumn("updated_at", F.localtimestamp()), f"{self.path}/ranges")

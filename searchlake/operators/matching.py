@@ -82,13 +82,14 @@ def tfidf_weights(doc_grams: DataFrame, vocabulary: DataFrame, doc_col: str) ->
 
 
 def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: DataFrame,
-                slack: float = _BOUND_SLACK) -> DataFrame:
+                slack: float = _BOUND_SLACK, guesses: DataFrame | None = None) -> DataFrame:
     """Best title per query: ``(query, title_id, title_slug, score)``.
 
     ``query_weights``: ``(query, gram, weight)``; ``title_weights``:
     ``(title_id, gram, weight)``; ``titles``: ``(title_id, title_slug)``.
     Scores are rounded to six places and ties go to the lowest slug, then id.
-    Queries without any shared gram are absent.
+    Queries without any shared gram are absent. ``guesses (query, title_id)`` may name
+    likely winners; the better they are, the fewer titles are scored.
     """
     gram_max = title_weights.groupBy("gram").agg(F.count(F.lit(1)).alias("df"),
                                                  F.max("weight").alias("max_weight"))
@@ -109,7 +110,12 @@ def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: Data
         return (pairs.join(tws, "title_id").join(qw, ["query", "gram"])
                      .groupBy("query", "title_id").agg(F.sum(F.col("wq") * F.col("wt")).alias("dot")))
 
-    seeds = qg.where(F.col("pos") == 1).join(tw, "gram").select("query", "title_id").distinct()
+    rarest = qg.where(F.col("pos") == 1)
+    if guesses is not None:
+        rarest = rarest.join(guesses, "query", "left_anti")
+    seeds = rarest.join(tw, "gram").select("query", "title_id").distinct()
+    if guesses is not None:
+        seeds = seeds.unionByName(guesses.select("query", "title_id"))
     lower = score(seeds).groupBy("query").agg(F.max("dot").alias("lower"))
 
     prefix = (qg.join(lower, "query", "left")
@@ -168,21 +174,27 @@ def fit_catalog(catalog: DataFrame, n_titles: int | None = None) -> tuple[DataFr
 
 def match_keywords(slugs: DataFrame, catalog: DataFrame, threshold: float = THRESHOLD,
                    n_titles: int | None = None,
-                   fitted: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                   fitted: tuple[DataFrame, DataFrame] | None = None,
+                   earlier: DataFrame | None = None) -> DataFrame:
     """Nearest catalog title for every keyword slug.
 
     Returns ``keyword_slug, title_id, title, title_slug, score, matched,
     genres`` with one row per input slug; a slug sharing no gram with any title
     has null title columns and score 0. ``genres`` is the matched title's
     normalised genre list (null when there is no title). ``fitted`` is a
-    :func:`fit_catalog` result for this catalog, if already computed.
+    :func:`fit_catalog` result for this catalog, if already computed. ``earlier`` is a
+    result for another version of the catalog: most winners stay, so the search starts
+    from them.
     """
     vocab, tweights = fitted if fitted is not None else fit_catalog(catalog, n_titles)
     qdocs = slugs.select(F.col("keyword_slug").alias("query"), F.col("keyword_slug").alias("slug"))
     qweights = materialize(tfidf_weights(char_ngrams(qdocs, "query", "slug"), vocab, "query"), "query_weights")
     titles = catalog.select(F.col("_id").alias("title_id"), F.col("slug").alias("title_slug"),
                             F.col("title"), normalize_genres(F.col("genres")).alias("genres"))
-    best = cosine_top1(qweights, tweights, titles.select("title_id", "title_slug"))
+    guesses = None
+    if earlier is not None:
+        guesses = earlier.select(F.col("keyword_slug").alias("query"), "title_id").join(titles.select("title_id"), "title_id")
+    best = cosine_top1(qweights, tweights, titles.select("title_id", "title_slug"), guesses=guesses)
     best = best.where(F.col("score") > 0).join(titles.drop("title_slug"), "title_id")
     out = slugs.join(best.withColumnRenamed("query", "keyword_slug"), "keyword_slug", "left")
     return out.select(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCEPTED_STATES = ("plan", "noplan", "guest")
@@ -23,13 +23,31 @@ def reconcile_counts(source: DataFrame, target: DataFrame, key: str) -> DataFram
             .withColumn("equal", F.col("source_rows") == F.col("landed_rows"))
 
 
+#: Groups in which rows are compared by their fingerprints first.
+BUCKETS = 1024
+
+
+def unequal_buckets(source: DataFrame, target: DataFrame, bucket: Column, fingerprint: Column) -> list[int]:
+    """Buckets whose rows differ, by the number and the sum of their fingerprints; the order of rows doesn't matter."""
+    def sums(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(bucket.alias("bucket")).agg(
+            F.struct(F.count("*"), F.sum(fingerprint.cast("decimal(20,0)"))).alias(side))
+
+    both = sums(source, "s").join(sums(target, "t"), "bucket", "full_outer")
+    return [r["bucket"] for r in both.where(~F.col("s").eqNullSafe(F.col("t"))).collect()]
+
+
 def reconcile_rows(source: DataFrame, target: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Multiset difference in both directions: ``side`` is ``missing`` (in source only) or ``extra``.
 
-    Each surplus occurrence is one row; nulls compare equal.
+    Each surplus occurrence is one row; nulls compare equal. Both sides are read once
+    for their fingerprints, and only rows of unequal buckets are shuffled and compared.
     """
-    s = source.select(*cols)
-    t = target.select(*cols)
+    # A hash passes over nulls, so it also gets which values are null.
+    fingerprint = F.xxhash64(*cols, *[F.isnull(c) for c in cols])
+    bucket = F.pmod(fingerprint, F.lit(BUCKETS)).cast("int")
+    unequal = bucket.isin(unequal_buckets(source, target, bucket, fingerprint))
+    s, t = source.where(unequal).select(*cols), target.where(unequal).select(*cols)
     missing = s.exceptAll(t).select(F.lit("missing").alias("side"), *cols)
     extra = t.exceptAll(s).select(F.lit("extra").alias("side"), *cols)
     return missing.unionByName(extra)

@@ -51,3 +51,14 @@ def backfill_users(prior: DataFrame, searches: DataFrame, day_col: str = "date_k
     batch = batch.select("user_id", classify_user(F.col("user_id")).alias("user_type"),
                          "first_search_dt", "last_search_dt")
     return upsert_users(prior, batch, validate=False)
+
+
+def widen_users(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge :func:`user_batch` so that no first time moves later and no last time earlier.
+
+    Batches may come in any order, in parts and repeatedly: the table ends up the same.
+    """
+    nxt = merge_upsert(schemas.conform(current, schemas.DIM_USER), batch, ["user_id"], {
+        "first_search_dt": lambda t, s: F.least(t, s), "last_search_dt": lambda t, s: F.greatest(t, s),
+        "user_type": lambda t, s: t}, validate=False)
+    return schemas.conform(nxt, schemas.DIM_USER)

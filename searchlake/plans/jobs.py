@@ -249,13 +249,6 @@ def keyword_correction_pairs(spark: SparkSession, root: str) -> DataFrame:
             .orderBy(F.desc("searches"), "keyword_slug"))
 
 
-def dimension_as_of(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """The user dimension as it stood after the load of ``as_of`` (default: the latest load)."""
-    from .daily import user_dimension_as_of
-
-    return user_dimension_as_of(spark, root, as_of)
-
-
 # ---- marts -------------------------------------------------------------------
 
 def mart_search_base(spark: SparkSession, root: str) -> DataFrame:

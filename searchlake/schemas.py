@@ -36,6 +36,12 @@ PRIOR_PLAN_SPELLS = _struct(
     ("first_effective_date", D), ("recent_effective_date", D), ("last_effective_date", D),
 )
 
+SESSION_LOG = _struct(("session_id", L), ("event_time", TS), ("user_id", S), ("keyword", S), ("category", S), ("platform", S))
+SESSION_SEARCHES = _struct(
+    ("session_id", L), ("datetime_log", TS), ("date_key", S), ("user_id", S), ("known_user_id", S), ("keyword", S),
+    ("keyword_slug", S), ("keyword_category", S), ("category", S), ("platform", S), ("device_type", S),
+)
+
 USER_PLANS = _struct(("user_id", S), ("plan_name", S), ("plan_type", S),
                      ("search_datetime", TS), ("date_log", D))
 
@@ -65,6 +71,12 @@ FACT_SEARCH = _struct(
     ("sub3_keyword_category", I),
 )
 
+SEARCH_HISTORY = _struct(
+    ("event_id", S), ("datetime_log", TS), ("date_key", S), ("user_id", S), ("keyword", S), ("keyword_slug", S),
+    ("keyword_category", S), ("category", S), ("action", S), ("platform", S), ("device_type", S), ("proxy_isp", S),
+    ("network_type", S), ("isp_group", S),
+)
+
 KEY_RANGES = _struct(("entity_name", S), ("load_id", S), ("members", L), ("issued", L), ("first_key", L), ("last_key", L),
                      ("updated_at", TS))
 

@@ -17,6 +17,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "search_log": schemas.SEARCH_LOG,
     "title_catalog": schemas.TITLE_CATALOG,
     "catalog_pages": schemas.CATALOG_PAGES,
+    "session_log": schemas.SESSION_LOG,
     "prior_users": schemas.PRIOR_USERS,
     "prior_subscriptions": schemas.PRIOR_SUBSCRIPTIONS,
     "prior_plan_spells": schemas.PRIOR_PLAN_SPELLS,

@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from searchlake.plans.daily import Warehouse, load_day, load_days, user_day_batches, users_as_of
+from searchlake.plans.daily import Warehouse, load_day, load_days
+from searchlake.plans.publish import WarehouseCopy, publish_star, published_rows
 from searchlake.plans.star import Star
 from searchlake.session import scratch_path
 from searchlake.sources.tables import read_table
@@ -30,15 +31,21 @@ def test_three_daily_loads_equal_one_pass(spark, data_dir):
         assert rows(wh.read_state(name, as_of=as_of)) == rows(expected), name
     assert rows(wh.fact()) == rows(st.fact)
 
-    # Each day's dated user state equals the as-of rebuild from the day batches,
-    # and stays readable after later days are loaded.
-    batches = user_day_batches(st.searches)
-    prior = read_table(spark, root, "prior_users")
+    # The copy holds every table as it stood after each day, also when it is published twice.
+    copy = WarehouseCopy(spark, scratch_path(spark, "copy"))
+    publish_star(st, copy)
+    publish_star(st, copy)
+    sizes = {(r.log_date, r.table_name): r.copy_rows for r in published_rows(copy, st.raw_log).collect()}
+    assert len(sizes) == len(days) * 7
     for d in days:
         iso = f"{d[:4]}-{d[4:6]}-{d[6:]}"
-        assert rows(wh.read_state("dim_user", as_of=iso)) == rows(users_as_of(prior, batches, iso)), d
+        for name in ["dim_category", "dim_subscription", "dim_user", "bridge_user_plan"]:
+            state = rows(wh.read_state(name, as_of=iso))
+            assert rows(copy.read(name, as_of=d)) == state and sizes[d, name] == len(state), (d, name)
+        assert sizes[d, "fact_customer_search"] == wh.fact().where(F.col("date_key") <= d).count()
     before_first = "2000-01-01"
-    assert rows(wh.read_state("dim_user", as_of=before_first)) == rows(prior)
+    prior = rows(read_table(spark, root, "prior_users"))
+    assert rows(wh.read_state("dim_user", as_of=before_first)) == rows(copy.read("dim_user", as_of="00000000")) == prior
 
     # Reloading a day adds no fact rows with an id.
     before = wh.fact().where(F.col("event_id").isNotNull()).count()
