@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import GUEST_ID
+from ..session import materialize
+from .keys import number_rows
 
 
 def _share(df: DataFrame, measure: str) -> DataFrame:
@@ -101,16 +103,16 @@ def state_profile(cat: DataFrame, state: str) -> DataFrame:
 def ready_to_convert_users(base: DataFrame, fraction: float = 0.3) -> DataFrame:
     """The top ``ceil(fraction * n)`` plan-less users by plan-less searches.
 
-    The ranking is a global order, so it uses a range-partitioned sort rather
-    than one task: each user gets its rank from consecutive numbering.
+    How many users made how many searches tells where the cut lies, so only users
+    at or above it are ranked, by range-partitioned numbering.
     """
-    from .keys import number_rows
-
-    counts = base.where(F.col("user_state_at_search") == "noplan") \
-                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("searches"))
-    n = counts.count()
-    keep = math.ceil(fraction * n - 1e-9)
-    ranked = number_rows(counts, [F.col("searches").desc(), F.col("user_id").asc()], key_col="rank")
+    counts = materialize(base.where(F.col("user_state_at_search") == "noplan")
+                         .groupBy("user_id").agg(F.count(F.lit(1)).alias("searches")), "searches_per_user")
+    above = F.sum("users").over(Window.orderBy(F.desc("searches")))  # a row per number of searches
+    classes = counts.groupBy("searches").agg(F.count("*").alias("users")).withColumn("above", above)
+    keep = math.ceil(fraction * counts.count() - 1e-9)
+    cut = classes.where(F.col("above") >= keep).agg(F.max("searches")).first()[0] or 0
+    ranked = number_rows(counts.where(F.col("searches") >= cut), [F.col("searches").desc(), F.col("user_id").asc()], key_col="rank")
     return ranked.where(F.col("rank") <= keep).select(F.col("rank").cast("int"), "user_id", "searches")
 
 

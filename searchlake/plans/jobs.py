@@ -18,7 +18,7 @@ from .. import schemas
 from ..functions.dates import date_key_of, event_time
 from ..functions.text import norm
 from ..operators import bridge as br
-from ..operators import profiling, quality, reports
+from ..operators import audience, profiling, quality, reports
 from ..operators.marts import user_months as _user_months
 from ..operators.matching import catalog_model, char_ngrams, keyword_slugs
 from ..session import scratch_path
@@ -271,6 +271,25 @@ def user_months(spark: SparkSession, root: str) -> DataFrame:
     return _user_months(st.fact, st.dim_date)
 
 
+# ---- audience ----------------------------------------------------------------
+
+def plan_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Who searched without a plan and then took a first one, after how many days and searches."""
+    st = star(spark, root)
+    return audience.plan_conversions(st.mart_search_base, st.bridge, st.dim_subscription)
+
+
+def searcher_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new searchers who search again in later weeks."""
+    return audience.weekly_retention(star(spark, root).mart_search_base)
+
+
+def catalog_supply_demand(spark: SparkSession, root: str) -> DataFrame:
+    """What the catalog offers against what users search, by genre, country and release year."""
+    st = star(spark, root)
+    return audience.supply_demand(st.catalog, st.keyword_match, st.searches)
+
+
 # ---- reports -----------------------------------------------------------------
 
 def _base(spark, root):
