@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from searchlake.llm.words import MEMO_WORDS, returns_memory
+from searchlake.llm.words import returns_memory
 
 GRAM_SIZES = (2, 3)
 #: Labelled documents of each language that the model is fitted on (an expected number), and n-grams it keeps.
 SAMPLE_DOCUMENTS, MODEL_GRAMS = 600, 60_000
 SWITCH_PENALTY = 24.0
+#: Distinct words whose scores a task keeps.
+KNOWN_WORDS = 150_000
 #: The most one word can count against a language.
 WORST = 8.0
 #: A language uses a script if this share of its letters is in it.
@@ -112,7 +114,7 @@ class LanguageLabeller:
         words = self.WORD.findall(text.lower()) if text else []
         if not self.count or not any(c.isalpha() for w in words for c in w):
             return []
-        if len(self.known) > MEMO_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if new := {w for w in words if w not in self.known}:
             self._learn(list(new))

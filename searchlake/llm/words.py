@@ -7,6 +7,7 @@ for equal with a chance of about 1 in 10^13 for texts of a thousand words.
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable
 from functools import wraps
@@ -64,11 +65,16 @@ def keep_one(name: str, make: Callable):
 
 
 def returns_memory(task: Callable) -> Callable:
-    """``task`` over Arrow batches, after which its worker gives the batches' buffers back to the system."""
+    """``task`` over Arrow batches, after which its worker gives the memory it no longer uses back to the system.
+
+    Workers live on between tasks, and an executor has more of them than cores.
+    """
     @wraps(task)
     def run(batches):
         yield from task(batches)
         pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the C library of Linux has it
+            trim(0)
 
     return run
 
