@@ -27,6 +27,20 @@ from searchlake.operators.keys import number_rows
 from searchlake.session import materialize
 
 
+#: Documents that an executor hands to its Python workers at a time; texts are long, and some very long.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage: Callable) -> Callable:
+    """``stage`` with the session's Arrow batches held to ``BATCH_ROWS``, also for plans that run after it returns."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, folder)
+
+    return run
+
+
 def tells_rows_apart(stage: Callable) -> Callable:
     """``stage`` for documents of which some have no id or the same: it gets them stored and numbered in the ids' order.
 
@@ -78,13 +92,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack_documents(docs)
 
 
-STAGES = [
+STAGES = [(name, in_small_batches(stage)) for name, stage in [
     ("language", keep_known_languages),
     ("near duplicates", keep_one_of_near_duplicates),
     ("repeated passages", cut_repeated_passages),
     ("benchmark passages", cut_benchmark_passages),
     ("packing", pack_sequences),
-]
+]]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
