@@ -63,13 +63,36 @@ def test_tool_chats(spark):
        "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
     rows = format_tool_chats(messages, schemas).collect()
     calls = {r.call_id: r for r in rows if r.kind == "call"}
-    assert [calls[k].step for k in "abc"] == [1, 2, 3] and len(rows) == 4 + 7
+    assert [calls[k].step for k in "abc"] == [1, 2, 3] and len(rows) == 4 + 7 + 1
     assert calls["a"].problems == [] and json.loads(json.loads(calls["a"].json)["arguments"]) == {"a": 2, "b": 1}
     assert calls["b"].problems == ["repeated result"] and json.loads(calls["b"].json)["result"] == "4"
     assert calls["c"].problems == ["no result"] and calls["zz"].problems == ["result without a call"]
     assert "circular use" in calls["p"].problems and "name: no such tool" in calls["r"].problems
 
 
+def test_tool_chats_keep_every_call_and_result(spark):
+    # Made-up chats that number calls anew each turn, leave identifiers out, repeat rows and hold bad numbers.
+    schemas = {"add": {"type": "object", "properties": {"a": {"type": ["integer", "null"]}}}}
+    bad = [("n", "add", '{"a": 1e999}'), ("", "add", '{"a": NaN}'), (None, "add", '{"a": "\\ud800"}'), ("n", None, None)]
+    messages = spark.createDataFrame([
+        (1, 0, "assistant", None, [call("c0", a=1)], None), (1, 1, "tool", "one", None, "c0"),
+        (1, 2, "assistant", None, [call("c0", a=2), call("c1", a={"$result": "c0"})], None), (1, 3, "tool", "two", None, "c0"),
+        (1, 4, "tool", "three", None, None), (None, 0, "assistant", None, bad, None), (None, 1, "tool", "four", None, "n"),
+        (2, 0, "assistant", None, [call("x", a=None)], None), (2, 0, "assistant", None, [call("x", a=None)], None),
+    ], "conv_id long, turn long, role string, text string, "
+       "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    rows = [r for r in format_tool_chats(messages, schemas).collect() if r.kind != "message"]
+    assert len(rows) == 3 + 1 + 4 + 2
+    results = {(r.conv_id, r.turn, r.call_id): json.loads(r.json).get("result") for r in rows if r.conv_id == 1}
+    assert results == {(1, 0, "c0"): "one", (1, 2, "c0"): "two", (1, 2, "c1"): None, (1, 4, None): "three"}
+    assert [r.step for r in rows if r.call_id == "c1"] == [2]
+    lost = [r for r in rows if r.conv_id is None]
+    assert sum("arguments: not JSON" in r.problems for r in lost) == 3
+    assert [json.loads(r.json)["result"] for r in lost if "no result" not in r.problems] == ["four"]
+    assert all(r.problems == ["no result", "repeated call id"] for r in rows if r.conv_id == 2)
+    assert format_tool_chats(messages.limit(0), schemas).count() == 0
+
+
 def test_schema_problems_and_canonical_json():
     schema = {"type": "object", "additionalProperties": False, "required": ["n"],
               "properties": {"n": {"type": "number"}, "l": {"type": "array", "items": {"enum": ["x", "y"]}}}}
