@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents.
 
 The word windows of all benchmark items form a hash set that every task holds;
-documents are scanned once against it. A set beyond ``BLOCK_WINDOWS`` is split
-into blocks of items, each scanned in a pass of its own, so what a task holds is
-bounded whatever the benchmark's size.
+documents are scanned once against it. A set beyond ``BLOCK_WORDS`` is split into
+blocks of items, so what a task holds is bounded whatever the benchmark's size. Each
+block has a pass of its own, in which every document carries what was found so far.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.session import materialize
+
 WINDOW_WORDS = 10
 #: Words of benchmark items held by a task at a time (about 250 MB).
 BLOCK_WORDS = 1_000_000
@@ -93,46 +95,34 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     items found, in order. Null texts and texts without words hold nothing, and
     so do items without words or without an id.
     """
-    spark = docs.sparkSession
-    found = None
-    for part in _blocks(benchmark.where("item_id is not null and text is not null"), block_words):
+    parts = _blocks(benchmark.where("item_id is not null and text is not null"), block_words)
+    found = "hits array<struct<start:int,stop:int>>, items array<long>"
+    span = pa.struct({"start": pa.int32(), "stop": pa.int32()})
+    rows = docs.select("doc_id", F.col("text").cast("binary"), F.array().cast("array<struct<start:int,stop:int>>").alias("hits"),
+                       F.array().cast("array<long>").alias("items"))
+    for part in parts:
         items = [(r[0], bytes(r[1])) for r in part.select("item_id", F.col("text").cast("binary")).distinct().collect()]
-        held = spark.sparkContext.broadcast(items)
+        held, last = docs.sparkSession.sparkContext.broadcast(items), part is parts[-1]
 
-        def scan(batches, held=held):
+        def scan(batches, held=held, last=last):
             windows = WindowSet(held.value, width)
             for batch in batches:
                 sizes, spans, ids = [], [], []
-                for text in batch.column(1):
+                for text, before, known in zip(batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
                     n, at, items = windows.scan(text.as_py())
+                    if before:
+                        at = np.unique(np.concatenate([at, *(np.arange(s["start"], s["stop"]) for s in before)]))
                     breaks = np.flatnonzero(np.diff(at) > 1)
                     first = at[np.concatenate([[0], breaks + 1])] if len(at) else []
-                    last = at[np.concatenate([breaks, [len(at) - 1]])] if len(at) else []
+                    end = at[np.concatenate([breaks, [len(at) - 1]])] if len(at) else []
                     sizes.append(n)
-                    spans.append([{"start": int(a), "stop": int(b) + 1} for a, b in zip(first, last)])
-                    ids.append(sorted(items))
+                    spans.append([{"start": int(a), "stop": int(b) + 1} for a, b in zip(first, end)])
+                    ids.append(sorted(items.union(known)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()),
-                     pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))),
-                     pa.array(ids, pa.list_(pa.int64()))], names=["doc_id", "n_words", "hits", "items"])
-
-        rows = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-            scan, "doc_id long, n_words long, hits array<struct<start:int,stop:int>>, items array<long>")
-        found = rows if found is None else found.union(rows)
-    if found is rows:
-        return found
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), _merged(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-
-
-def _merged(spans):
-    """Sorted spans with those that touch or overlap joined."""
-    def add(done, s):
-        last = F.element_at(done, -1)
-        joined = F.struct(last.start.alias("start"), F.greatest(last.stop, s.stop).alias("stop"))
-        apart = (F.size(done) == 0) | (F.try_element_at(done, F.lit(-1)).stop < s.start)
-        return F.when(apart, F.concat(done, F.array(s))).otherwise(
-            F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined)))
-
-    return F.aggregate(spans, F.slice(spans, 1, 0), add)
+                    [batch.column(0), pa.array(sizes, pa.int64()) if last else batch.column(1),
+                     pa.array(spans, pa.list_(span)), pa.array(ids, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_words" if last else "text", "hits", "items"])
+
+        rows = rows.mapInArrow(scan, f"doc_id long, {'n_words long' if last else 'text binary'}, {found}")
+        rows = rows if last else materialize(rows, "benchmark-hits")
+    return rows

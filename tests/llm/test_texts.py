@@ -115,6 +115,16 @@ def test_benchmark_passages(documents, spark):
             assert all(a.stop < b.start for a, b in zip(got[k].hits, got[k].hits[1:]))
 
 
+def test_benchmark_passages_in_blocks_keep_rows_with_repeated_and_null_ids(spark):
+    benchmark = spark.createDataFrame([(k, f"item{k} of the test") for k in range(9)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x item3 of the test"), (1, "item3 of the test item8 of the test"), (None, "item0 of the test"),
+                                  (None, None)], "doc_id long, text string")
+    for block in (1_000_000, 10):
+        got = find_benchmark_passages(docs, benchmark, block_words=block).collect()
+        assert sorted((r.doc_id or 0, r.n_words, [tuple(s) for s in r.hits], r["items"]) for r in got) == [
+            (0, 0, [], []), (0, 4, [(0, 4)], [0]), (1, 5, [(1, 5)], [3]), (1, 8, [(0, 8)], [3, 8])]
+
+
 def test_text_measures(documents):
     texts = [*ODD, "a b c a b c a b c d", "x\nx \nx\n\n\n x y z q x y z", "#$ %|<>&* A"]
     for r in text_measures(documents(texts)).collect():
