@@ -36,20 +36,36 @@ SIMILARITY = 0.8
 #: Minima that a signature of an unmatched stretch joins, by round, and such signatures per stretch.
 #: At a similarity of 0.8 two stretches share none of the first round's with a chance of 0.015.
 MINIMA, MINIMA_SETS = (4, 16, 64), 8
+_JOIN = 0xD1342543DE82EF95
+
+
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``best`` (``np.minimum`` or ``np.maximum``) of each stretch of ``width`` values."""
+    reach = 1
+    while 2 * reach <= width:
+        values = best(values[:-reach], values[reach:])
+        reach *= 2
+    return best(values[:len(values) - width + reach], values[width - reach:]) if reach < width else values
 
 
 def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """``(start, centre, stop)`` of the Cartesian tree's nodes over at least ``width`` values."""
-    out, rest = [], [(0, len(values))] if len(values) >= width else []
-    while rest:
-        start, stop = rest.pop()
-        centre = start + int(values[start:stop].argmin())
-        out.append((start, centre, stop))
-        if centre - start >= width:
-            rest.append((start, centre))
-        if stop - centre - 1 >= width:
-            rest.append((centre + 1, stop))
-    return out
+    """``(start, centre, stop)`` of the Cartesian tree's nodes over at least ``width`` values.
+
+    Only such nodes are the smallest value of some stretch of ``width``, and their windows end at each other.
+    Equal values have the same window, each as a centre of its own.
+    """
+    if len(values) < width:
+        return []
+    least = np.zeros(len(values) + width - 1, values.dtype)
+    least[width - 1:len(values)] = sliding(np.minimum, values, width)
+    centres = np.flatnonzero(sliding(np.maximum, least, width) == values)
+    starts, stops, open_ = [], [len(values)] * len(centres), []
+    for k, (at, value) in enumerate(zip(centres.tolist(), values[centres].tolist())):
+        while open_ and open_[-1][2] > value:
+            stops[open_.pop()[0]] = at
+        starts.append(0 if not open_ else starts[open_[-1][0]] if open_[-1][2] == value else open_[-1][1] + 1)
+        open_.append((k, at, value))
+    return list(zip(starts, centres.tolist(), stops))
 
 
 def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
@@ -59,7 +75,7 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
     every other hash function, back), so that common phrases don't match.
     """
     width = min_words - SHINGLE_WORDS + 1
-    salts = mix(np.arange(1, hashes + 1, dtype=np.uint64))
+    salts = mix(np.arange(1, hashes + 1, dtype=np.uint64)) | np.uint64(1)
 
     @returns_memory
     def windows(batches):
@@ -69,12 +85,14 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
                 shingles = shingle_hashes(word_hashes(text.as_py()))
                 last = len(shingles) - 1
                 for k in range(hashes if last + 1 >= width else 0):
-                    found = np.array(compact_windows(mix(shingles ^ salts[k]), width))
+                    found = np.array(compact_windows(shingles * salts[k], width))
                     centre = found[:, 1]
                     beside = np.clip(centre + (SHINGLE_WORDS if k % 2 == 0 else -SHINGLE_WORDS), 0, last)
-                    marks.append(mix(shingles[centre] * np.uint64(3) + shingles[beside] + salts[k]))
-                    spans.append(found[:, ::2])
-                    ids.append(np.full(len(found), doc_id, np.int64))
+                    mark = mix(shingles[centre] * np.uint64(3) + shingles[beside] + salts[k])
+                    one = np.unique(mark ^ found[:, 0].astype(np.uint64), return_index=True)[1]
+                    marks.append(mark[one])
+                    spans.append(found[one][:, ::2])
+                    ids.append(np.full(len(one), doc_id, np.int64))
             if ids:
                 span = np.concatenate(spans).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -85,31 +103,36 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
         windows, "signature long, doc_id long, start int, stop int")
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, spans: list[tuple[int, int]], min_words: int = MIN_WORDS,
-                    similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
+def first_places(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where ``b`` first has each shingle of ``a``, or -1."""
+    order = np.argsort(b, kind="stable")
+    place = order[np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)]
+    return np.where(b[place] == a, place, -1)
+
+
+def shared_passages(a: np.ndarray, b: np.ndarray, place: np.ndarray, spans: list[tuple[int, int]],
+                    min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> list[tuple[int, int, int, int]]:
     """``(start, stop, start in b, stop in b)`` in words of passages of ``a``, inside ``spans``, that ``b`` has.
 
-    ``a`` and ``b`` are shingles in order. Texts are laid side by side at every
+    ``a`` and ``b`` are shingles in order, ``place`` is ``first_places(a, b)``. Texts are laid side by side at every
     shift at which they share shingles; runs of equal shingles are joined over
     edits as long as the passage stays similar enough.
     """
-    order = np.argsort(b, kind="stable")
     inside = np.zeros(len(a), bool)
     for start, stop in spans:
         inside[start:stop] = True
+    inside &= place >= 0
     at = np.flatnonzero(inside)
-    place = np.minimum(np.searchsorted(b[order], a[at]), len(b) - 1)
-    same = b[order[place]] == a[at]
-    shifts, counts = np.unique(order[place[same]] - at[same], return_counts=True)
-    runs = []
+    shifts, counts = np.unique(place[at] - at, return_counts=True)
+    equal_runs = []
     for shift in shifts[counts >= SHINGLE_WORDS].tolist():
         low, high = max(0, -shift), min(len(a), len(b) - shift)
         equal = np.concatenate([[False], a[low:high] == b[low + shift:high + shift], [False]])
         edges = np.flatnonzero(equal[1:] != equal[:-1]) + low
-        runs += [(s, e, shift) for s, e in edges.reshape(-1, 2).tolist()]
+        equal_runs += [(s, e, shift) for s, e in edges.reshape(-1, 2).tolist()]
     # Of n shingles with m in common, the union has 2n - m.
     density, out, now = 2 * similarity / (1 + similarity), [], None
-    for start, stop, shift in sorted(runs):
+    for start, stop, shift in sorted(equal_runs):
         if now and stop <= now[1]:
             continue
         start = max(start, now[1]) if now else start
@@ -118,21 +141,58 @@ def shared_passages(a: np.ndarray, b: np.ndarray, spans: list[tuple[int, int]],
         else:
             out.append(now)
             now = (start, stop, stop - start, start + shift, stop + shift)
+    width = min_words - SHINGLE_WORDS + 1
+    found = [(s, e, bs, be) for s, e, _, bs, be in filter(None, [*out, now]) if e - s >= width]
+    for s, e, _, _ in found:
+        inside[s:e] = False
     more = SHINGLE_WORDS - 1
-    return [(s, e + more, bs, be + more) for s, e, _, bs, be in filter(None, [*out, now])
-            if e + more - s >= min_words]
+    return [(s, e + more, bs, be + more) for s, e, bs, be in sorted(found + equal_stretches(a, b, inside, width))]
+
 
+def stretch_sums(shingles: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each stretch of ``width`` shingles, whatever their order."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+    return total[width:] - total[:-width]
 
-def unmatched_starts(a: np.ndarray, b: np.ndarray, spans: list[tuple[int, int]], passages: list[tuple[int, int]],
+
+def equal_stretches(a: np.ndarray, b: np.ndarray, inside: np.ndarray, width: int) -> list[tuple[int, int, int, int]]:
+    """``(start, stop, start in b, stop in b)`` of runs of at least ``width`` shingles of ``a`` that ``b`` has too.
+
+    Looks up whole stretches where ``a`` is ``inside``, and so finds text that repeats itself, such as one word
+    many times over, which single shingles can't place.
+    """
+    if min(len(a), len(b)) < width:
+        return []
+    at = [k for start, stop in runs(inside) for k in range(start, stop - width + 1)]
+    if not at:
+        return []
+    known, first = np.unique(stretch_sums(b, width), return_index=True)
+    sums = stretch_sums(a, width)[at]
+    place = np.minimum(np.searchsorted(known, sums), len(known) - 1)
+    same = known[place] == sums
+    out, done = [], 0
+    for start, other in zip(np.array(at)[same].tolist(), first[place[same]].tolist()):
+        if start < done:
+            continue
+        size = min(len(a) - start, len(b) - other)
+        differs = np.flatnonzero((a[start:start + size] != b[other:other + size]) | ~inside[start:start + size])
+        size = int(differs[0]) if len(differs) else size
+        if size >= width:
+            out.append((start, start + size, other, other + size))
+            done = start + size
+    return out
+
+
+def unmatched_starts(common: np.ndarray, spans: list[tuple[int, int]], passages: list[tuple[int, int]],
                      width: int) -> np.ndarray:
-    """Whether the stretch of ``width`` shingles from each place of ``a`` shares one with ``b`` but is in no passage.
+    """Whether the stretch of ``width`` shingles from each place has a ``common`` one but is in no passage.
 
     Stretches lie inside ``spans``; ``passages`` count words.
     """
-    starts = np.zeros(max(0, len(a) - width + 1), bool)
+    starts = np.zeros(max(0, len(common) - width + 1), bool)
     for start, stop in spans:
         starts[start:max(start, stop - width + 1)] = True
-    shared = np.concatenate([[0], np.cumsum(np.isin(a, b))])
+    shared = np.concatenate([[0], np.cumsum(common)])
     starts &= shared[width:] > shared[:len(starts)]
     for start, stop in passages:
         starts[start:max(start, stop - SHINGLE_WORDS + 1 - width + 1)] = False
@@ -145,15 +205,6 @@ def runs(marks: np.ndarray) -> list[tuple[int, int]]:
     return [(start, stop) for start, stop in edges.reshape(-1, 2).tolist()]
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of each stretch of ``width`` values."""
-    reach = 1
-    while 2 * reach <= width:
-        values = np.minimum(values[:-reach], values[reach:])
-        reach *= 2
-    return np.minimum(values[:len(values) - width + reach], values[width - reach:])
-
-
 def stretch_signatures(shingles: np.ndarray, whole: np.ndarray, near: np.ndarray, width: int,
                        minima: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of the stretches of ``width`` shingles, with the first and last start of each run that has one.
@@ -161,18 +212,22 @@ def stretch_signatures(shingles: np.ndarray, whole: np.ndarray, near: np.ndarray
     Starts marked in ``whole`` get a hash of the whole stretch, those in ``near``
     ``MINIMA_SETS`` hashes of ``minima`` min-hashes each.
     """
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
-    signatures = [(whole, mix(total[width:] - total[:-width]))] if whole.any() else []
-    for k in range(MINIMA_SETS if near.any() else 0):
-        joined = np.full(len(near), k + 1, np.uint64)
-        for salt in mix(np.arange(k * minima, (k + 1) * minima, dtype=np.uint64) + np.uint64(1000 * minima)):
-            joined = mix(joined * np.uint64(31) + sliding_minimum(mix(shingles ^ salt), width))
-        signatures.append((near, joined))
     out = []
-    for marks, values in signatures:
-        at = np.flatnonzero(marks)
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (values[at[1:]] != values[at[:-1]])]))
-        out.append((values[at[new]], at[new], at[np.append(new[1:], len(at)) - 1]))
+
+    def add(values, low):
+        new = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        out.append((values[new], low + new, low + np.append(new[1:], len(values)) - 1))
+
+    for low, high in runs(whole):
+        add(mix(stretch_sums(shingles[low:high + width - 1], width)), low)
+    salts = mix(np.arange(MINIMA_SETS * minima, dtype=np.uint64) + np.uint64(1000 * minima)) | np.uint64(1)
+    for low, high in runs(near):
+        part = shingles[low:high + width - 1]
+        for k in range(MINIMA_SETS):
+            joined = np.full(high - low, k + 1, np.uint64)
+            for salt in salts[k * minima:(k + 1) * minima]:
+                joined = joined * np.uint64(_JOIN) + sliding(np.minimum, part * salt, width)
+            add(mix(joined), low)
     return tuple(map(np.concatenate, zip(*out))) if out else (shingles[:0], np.empty(0, int), np.empty(0, int))
 
 
@@ -239,9 +294,10 @@ def compare_with_first(docs: DataFrame, windows: DataFrame, min_words: int, simi
                                                               for k, c in enumerate(batch.columns))):
                 inside = [(s["start"], s["stop"]) for s in spans]
                 a, b = shingles(text.as_py()), shingles(first.as_py())
-                found = shared_passages(a, b, inside, min_words, similarity)
+                place = first_places(a, b)
+                found = shared_passages(a, b, place, inside, min_words, similarity)
                 rows += [(doc_id, s, e, first_id, bs, be) for s, e, bs, be in found]
-                rest = unmatched_starts(a, b, inside, [f[:2] for f in found], min_words - SHINGLE_WORDS + 1)
+                rest = unmatched_starts(place >= 0, inside, [f[:2] for f in found], min_words - SHINGLE_WORDS + 1)
                 rows += [(doc_id, s, e, first_id, None, None) for s, e in runs(rest)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],

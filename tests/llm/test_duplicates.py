@@ -104,6 +104,19 @@ def test_repeated_passages_made_of_common_lines(documents):
     assert found == {36 + k: (0, 90, 24 + k) for k in range(12)}
 
 
+def test_passages_of_one_word_and_all_exact_repeats(documents):
+    # Documents share stretches of 50 words, some of one word or one phrase over and over.
+    rng = random.Random(8)
+    stretches = [text(600 + k, 50) for k in range(8)] + [" ".join(["again"] * 70), " ".join(["buy", "now", "here"] * 30)]
+    texts = [f"{text(700 + k, rng.randrange(60))} {rng.choice(stretches)} {text(800 + k, rng.randrange(60))}" for k in range(40)]
+    words = [t.split() for t in texts]
+    held = [{tuple(w[j:j + 50]) for j in range(len(w) - 49)} for w in words]
+    repeats = {k for k in range(40) if any(held[k] & held[j] for j in range(k))}
+    found = repeated_passages(documents(texts)).collect()
+    assert {r.doc_id for r in found} == repeats
+    assert all(r.stop - r.start >= 50 for r in found)
+
+
 def test_cutting_words():
     assert join_spans([(5, 7), (0, 2), (2, 3)]) == [(0, 3), (5, 7)]
     assert cut_words("a  b\nc d e", [(1, 3)]) == "a   d e"
