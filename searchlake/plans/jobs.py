@@ -21,9 +21,9 @@ from ..operators import bridge as br
 from ..operators import audience, profiling, quality, reports
 from ..operators.marts import user_months as _user_months
 from ..operators.matching import catalog_model, char_ngrams, keyword_slugs
-from ..session import scratch_path
+from ..session import scratch_path, stored_path
 from ..sources import catalog_pages as cp
-from ..sources.tables import read_partitioned, read_table, write_day_partitions
+from ..sources.tables import path_exists, read_partitioned, read_table, replace_day, scan_day, write_day_partitions
 from .star import Star
 from .star import dim_date as _dim_date
 
@@ -66,22 +66,46 @@ def _store(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
 
 # ---- landing and silver ------------------------------------------------------
 
-def land_search_day(spark: SparkSession, root: str) -> DataFrame:
-    """Land every day of the raw log into the day-partitioned bronze table; return bronze."""
-    log = read_table(spark, root, "search_log")
-    return _store(log, "bronze_search_log", partition_by="log_date")
+BRONZE = "bronze_search_log"
+
+
+def land_search_day(spark: SparkSession, root: str, etl_date: str | None = None) -> DataFrame:
+    """Land one day (``yyyyMMdd``) of the raw log, or every day, into the day-partitioned bronze table; return bronze.
+
+    A day that is landed again replaces its earlier load, even if no rows are left, and other
+    days stay. Landed rows are then compared with the raw ones, and any difference is an error.
+    """
+    path = stored_path(spark, root, BRONZE)
+    if etl_date is None:
+        log = read_table(spark, root, "search_log")
+        write_day_partitions(log.hint("rebalance", F.col("log_date")), path, "log_date")
+    else:
+        log = scan_day(spark, root, etl_date)
+        replace_day(log, path, "log_date", etl_date)
+    bronze = read_partitioned(spark, path, log.schema)
+    landed = bronze.join(F.broadcast(log.select("log_date").distinct()), "log_date", "left_semi") if etl_date is None \
+        else bronze.where(F.col("log_date") == etl_date)
+    if not quality.reconcile_rows(log, landed, schemas.RAW_COLUMNS).isEmpty():
+        raise RuntimeError(f"landed rows differ from the raw log in {path}")
+    return bronze
+
+
+def landed_searches(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bronze table, landed first if there is none."""
+    path = stored_path(spark, root, BRONZE)
+    return read_partitioned(spark, path, schemas.SEARCH_LOG) if path_exists(spark, path) else land_search_day(spark, root)
 
 
 def reconcile_landing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw against landed row counts per landing day."""
     log = read_table(spark, root, "search_log")
-    return quality.reconcile_counts(log, land_search_day(spark, root), "log_date")
+    return quality.reconcile_counts(log, landed_searches(spark, root), "log_date")
 
 
 def reconcile_landing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows missing from bronze and bronze rows not in the raw log, as multisets."""
     log = read_table(spark, root, "search_log")
-    return quality.reconcile_rows(log, land_search_day(spark, root), schemas.RAW_COLUMNS)
+    return quality.reconcile_rows(log, landed_searches(spark, root), schemas.RAW_COLUMNS)
 
 
 def normalize_searches_day(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,6 +67,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/searchlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of a stored table that belongs to the inputs under ``root``.
+
+    It stays the same throughout a session, so later loads replace or add to what earlier ones stored.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/searchlake-tables/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 def materialize(df, name: str = "stage", partition_by: str | None = None):
     """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, and read it back.
 

@@ -65,6 +65,11 @@ def write_day_partitions(df: DataFrame, path: str, partition_col: str | list[str
        .parquet(path))
 
 
+def replace_day(df: DataFrame, path: str, partition_col: str, day: str) -> None:
+    """Replace one day of a partitioned table with ``df``, also where ``df`` has no rows."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
@@ -83,11 +88,14 @@ def table_append(df: DataFrame, path: str, partition_by: str | None = None) -> N
     w.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table, or an empty typed frame when it has not been created yet."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
