@@ -104,7 +104,10 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dim_date(self.spark)
+        """The calendar, from the first to the last year of the log where these lie outside its usual range."""
+        days = [d for d in self.raw_log.agg(F.min("log_date"), F.max("log_date")).first() if d]
+        first, last = (days[0][:4], days[1][:4]) if days else (CALENDAR_START[:4], CALENDAR_END[:4])
+        return dim_date(self.spark, min(CALENDAR_START, f"{first}-01-01"), max(CALENDAR_END, f"{last}-12-31"))
 
     @cached_property
     def dim_category(self) -> DataFrame:

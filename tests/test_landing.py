@@ -1,6 +1,7 @@
 """Landing by day: what a repeated load replaces, and what the checks find in the stored table."""
 from searchlake import schemas
 from searchlake.plans import jobs
+from searchlake.plans.star import Star
 from searchlake.session import stored_path
 from searchlake.sources.tables import replace_day
 
@@ -37,3 +38,11 @@ def test_landing_replaces_days_and_checks_read_the_stored_table(spark, tmp_dir):
     counts = {r.log_date: (r.source_rows, r.landed_rows, r.equal) for r in
               jobs.reconcile_landing_counts(spark, tmp_dir).collect()}
     assert counts == {"20250301": (2, 1, False), "20250302": (1, 1, True)}
+
+
+def test_calendar_covers_every_day_of_the_log(spark, tmp_dir):
+    for days, expected in (([], ("20200101", "20301231")), (["20250301"], ("20200101", "20301231")),
+                           (["20190704", "20310102"], ("20190101", "20311231"))):
+        log_rows(spark, *[(d, "a") for d in days]).write.mode("overwrite").parquet(f"{tmp_dir}/search_log.parquet")
+        keys = [r.date_key for r in Star(spark, tmp_dir).dim_date.select("date_key").collect()]
+        assert (min(keys), max(keys)) == expected
