@@ -6,18 +6,19 @@ least ``min_df`` titles and at most ``max_df`` of them, then the
 ``count * idf`` with ``idf = ln((1 + N) / (1 + df)) + 1``, normalised to unit
 length after unknown grams are dropped.
 
-Nearest-title search is exact but avoids joining every query with every title
-that shares a common gram. Each query's grams are ordered rare-first, and an
-upper bound of what the remaining grams can still contribute is kept
-(query weight times the largest title weight of that gram). A first pass scores
-the titles sharing the query's rarest gram, giving a lower bound on the best
-score; the second pass only joins the grams whose remaining bound can still
-reach it. Titles that share none of those grams cannot be the best, so the
-result equals a brute-force search.
+Nearest-title search is exact: every keyword meets every title. Common grams make most
+pairs share something, so pairs are never rows of a table. Keywords and titles are dealt
+into blocks, each pair of blocks meets in one task, and only the best title of a block
+leaves it. Titles with the same slug have the same weights and are searched once.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ GRAM_SIZES = (2, 3)
 THRESHOLD = 0.5
 SCORE_DIGITS = 6
 NOT_MATCHED = "not_matched"
-# Bound slack: a title outside the candidate set scores at least this much
-# below the best, so it can never tie with it after rounding to six places.
-_BOUND_SLACK = 2e-6
+#: Keywords and titles of a block; a task holds one block of each.
+BLOCK_ROWS = 16384
 
 
 def gram_array(slug: Column, sizes: tuple[int, ...] = GRAM_SIZES) -> Column:
@@ -81,49 +81,85 @@ def tfidf_weights(doc_grams: DataFrame, vocabulary: DataFrame, doc_col: str) ->
     return raw.select(doc_col, "gram", (F.col("raw") / norm).alias("weight"))
 
 
+def _vectors(table: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Grams and weights of all rows in one run each, and where each row's run starts."""
+    grams, weights = (table[c].combine_chunks() for c in ("grams", "weights"))
+    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(grams).to_numpy(zero_copy_only=False))]).astype(np.int64)
+    return grams.flatten(), weights.flatten().to_numpy(zero_copy_only=False), starts
+
+
+def best_of_block(queries: pa.Table, titles: pa.Table) -> pa.Table:
+    """The best title of ``titles`` for each of ``queries``; ones without a shared gram are absent."""
+    titles = titles.take(pc.sort_indices(titles["title_slug"].cast(pa.binary())))
+    grams, weights, starts = _vectors(titles)
+    grams = grams.dictionary_encode()
+    ids = grams.indices.to_numpy(zero_copy_only=False)
+    by_gram = np.argsort(ids, kind="stable")
+    rows, weights = np.repeat(np.arange(len(titles)), np.diff(starts))[by_gram], weights[by_gram]
+    ends = np.cumsum(np.bincount(ids, minlength=len(grams.dictionary)))
+    holders = [*zip(np.split(rows, ends[:-1]), np.split(weights, ends[:-1]))]
+
+    asked, factors, starts = _vectors(queries)
+    asked = pc.fill_null(pc.index_in(asked, value_set=grams.dictionary), -1).to_numpy(zero_copy_only=False)
+    floors = queries["floor"].to_numpy()
+    found, best, dots = [], [], []
+    for i, (lo, hi) in enumerate(zip(starts[:-1], starts[1:])):
+        known = factors[lo:hi][asked[lo:hi] >= 0]
+        if np.sqrt(known @ known) < floors[i] - 10.0 ** -SCORE_DIGITS:  # titles have unit length, so none scores more
+            continue
+        scores = np.zeros(len(titles))
+        for gram, factor in zip(asked[lo:hi].tolist(), factors[lo:hi].tolist()):
+            if gram >= 0:
+                which, weight = holders[gram]
+                scores[which] += factor * weight
+        top = scores.max(initial=0.0)
+        if top > 0:
+            near = np.flatnonzero(scores >= top - 10.0 ** -SCORE_DIGITS)
+            rounded = np.round(scores[near], SCORE_DIGITS)
+            first = near[np.argmax(rounded)]  # titles are in slug order, so ties go to the lowest slug
+            found.append(i)
+            best.append(first)
+            dots.append(scores[first])
+    best = titles.select(["title_id", "title_slug"]).take(pa.array(best, pa.int64()))
+    return pa.table({"query": queries["query"].take(pa.array(found, pa.int64())), "title_id": best["title_id"],
+                     "title_slug": best["title_slug"], "dot": pa.array(dots, pa.float64())})
+
+
 def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: DataFrame,
-                slack: float = _BOUND_SLACK, guesses: DataFrame | None = None) -> DataFrame:
+                guesses: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Best title per query: ``(query, title_id, title_slug, score)``.
 
     ``query_weights``: ``(query, gram, weight)``; ``title_weights``:
     ``(title_id, gram, weight)``; ``titles``: ``(title_id, title_slug)``.
     Scores are rounded to six places and ties go to the lowest slug, then id.
     Queries without any shared gram are absent. ``guesses (query, title_id)`` may name
-    likely winners; the better they are, the fewer titles are scored.
+    likely winners; blocks of titles that cannot reach their scores are passed over.
     """
-    gram_max = title_weights.groupBy("gram").agg(F.count(F.lit(1)).alias("df"),
-                                                 F.max("weight").alias("max_weight"))
-    # One row per vocabulary gram at most, so the broadcast is bounded.
-    qg = query_weights.join(F.broadcast(gram_max), "gram")
-    by_rarity = Window.partitionBy("query").orderBy("df", "gram")
-    suffix = by_rarity.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    qg = qg.select("query", "gram", F.row_number().over(by_rarity).alias("pos"),
-                   F.sum(F.col("weight") * F.col("max_weight")).over(suffix).alias("rest_bound"))
-
-    tw = title_weights.select("title_id", "gram")
-    qw = query_weights.select("query", "gram", F.col("weight").alias("wq"))
-    tws = title_weights.select("title_id", "gram", F.col("weight").alias("wt"))
-
-    def score(pairs: DataFrame) -> DataFrame:
-        # Each pair meets its title's grams (a short list) and looks up the
-        # query weight of each; the cost per pair follows the title's length.
-        return (pairs.join(tws, "title_id").join(qw, ["query", "gram"])
-                     .groupBy("query", "title_id").agg(F.sum(F.col("wq") * F.col("wt")).alias("dot")))
-
-    rarest = qg.where(F.col("pos") == 1)
-    if guesses is not None:
-        rarest = rarest.join(guesses, "query", "left_anti")
-    seeds = rarest.join(tw, "gram").select("query", "title_id").distinct()
+    def vectors(weights: DataFrame, doc_col: str) -> DataFrame:
+        v = weights.groupBy(doc_col).agg(F.array_sort(F.collect_list(F.struct("gram", "weight"))).alias("v"))
+        return v.select(doc_col, F.col("v.gram").alias("grams"), F.col("v.weight").alias("weights"))
+
+    one_per_slug = titles.groupBy("title_slug").agg(F.min("title_id").alias("title_id"))
+    queries = vectors(query_weights, "query").withColumn("floor", F.lit(0.0))
     if guesses is not None:
-        seeds = seeds.unionByName(guesses.select("query", "title_id"))
-    lower = score(seeds).groupBy("query").agg(F.max("dot").alias("lower"))
-
-    prefix = (qg.join(lower, "query", "left")
-                .where(F.col("rest_bound") >= F.coalesce(F.col("lower"), F.lit(0.0)) - slack))
-    candidates = prefix.join(tw, "gram").select("query", "title_id").distinct()
-    scored = (score(candidates).join(titles, "title_id")
-              .select("query", "title_id", "title_slug",
-                      F.round("dot", SCORE_DIGITS).alias("score")))
+        guessed = guesses.join(title_weights.withColumnRenamed("weight", "wt"), "title_id").join(query_weights, ["query", "gram"])
+        floors = guessed.groupBy("query").agg(F.sum(F.col("weight") * F.col("wt")).alias("dot"))
+        queries = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("dot", "floor")).drop("dot")
+    queries = materialize(queries, "query_vectors")
+    known = materialize(vectors(title_weights, "title_id").join(one_per_slug, "title_id"), "title_vectors")
+    n_q, n_t = (max(1, math.ceil(df.count() / block_rows)) for df in (queries, known))
+
+    def dealt(df: DataFrame, col: str, own: str, n: int, other: str, n_other: int) -> DataFrame:
+        """Rows of ``df`` in one of ``n`` blocks, once for every block of the other side."""
+        rows = df.withColumn(own, F.pmod(F.xxhash64(col), F.lit(n)).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        # The tasks are few bytes and much work, so their number is given.
+        return rows.repartition(n_q * n_t, "q_block", "t_block").groupBy("q_block", "t_block")
+
+    pairs = dealt(queries, "query", "q_block", n_q, "t_block", n_t).cogroup(
+        dealt(known, "title_id", "t_block", n_t, "q_block", n_q))
+    scored = pairs.applyInArrow(best_of_block, "query string, title_id string, title_slug string, dot double") \
+                  .withColumn("score", F.round("dot", SCORE_DIGITS))
     best = scored.groupBy("query").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), "title_slug", "title_id")).alias("b"))
     return best.select("query", F.col("b.title_id").alias("title_id"),
@@ -152,8 +188,10 @@ def keyword_map(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
     Keywords repeat heavily, so they are de-duplicated (map-side first) before
     any text work; each distinct text is slugged once.
     """
-    kws = log.select(F.col(keyword_col).alias("keyword")).distinct()
-    return kws.select("keyword", slugify(F.col("keyword"), null_as="None").alias("keyword_slug"))
+    kws = log.groupBy(F.col(keyword_col).alias("keyword")).agg(F.count("*").alias("n"))
+    # Taking the keyword by its count keeps filters on the slug from being run on every row of the log.
+    once = F.when(F.col("n") > 0, F.col("keyword"))
+    return kws.select("keyword", slugify(once, null_as="None").alias("keyword_slug"))
 
 
 def keyword_slugs(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:

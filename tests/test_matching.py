@@ -3,7 +3,7 @@ import math
 import random
 
 import pytest
-from searchlake.operators.matching import char_ngrams, match_keywords
+from searchlake.operators.matching import char_ngrams, cosine_top1, keyword_slugs, match_keywords
 
 
 def catalog_df(spark, slugs):
@@ -89,3 +89,22 @@ def test_ngram_counts(spark):
     assert got[("aaa", "aa")] == 2 and got[("aaa", "aaa")] == 1
     assert not any(s == "a" for s, _ in got)
     assert set(g for s, g in got if s == "ab-c") == {"ab", "b-", "-c", "ab-", "b-c"}
+
+
+def test_titles_are_searched_in_blocks(spark):
+    # Every keyword shares a gram with every title; the best title is the one of the same number.
+    titles = spark.range(40).selectExpr("concat('id', id) title_id", "concat('t', lpad(id, 2, '0')) title_slug")
+    weights = titles.selectExpr("title_id", "concat('g', title_id) gram", "0.8D weight").union(
+        titles.selectExpr("title_id", "'all' gram", "0.6D weight"))
+    queries = weights.selectExpr("replace(title_id, 'id', 'q') query", "gram", "weight").union(
+        spark.createDataFrame([("common", "all", 1.0)], "query string, gram string, weight double"))
+    got = {r["query"]: (r.title_id, r.score) for r in cosine_top1(queries, weights, titles, block_rows=7).collect()}
+    assert got == {f"q{i}": (f"id{i}", 1.0) for i in range(40)} | {"common": ("id0", 0.6)}
+
+
+def test_keywords_are_grouped_before_they_are_slugged(spark):
+    log = spark.createDataFrame([("Đảo",), ("Đảo",), (None,), ("!",)], "keyword string")
+    slugs = keyword_slugs(log)
+    assert sorted(r.keyword_slug for r in slugs.collect()) == ["ao", "none"]
+    plan = slugs._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate" in plan and "translate" not in plan.split("Aggregate")[-1]
