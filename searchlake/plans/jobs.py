@@ -23,7 +23,8 @@ from ..operators.marts import user_months as _user_months
 from ..operators.matching import catalog_model, char_ngrams, keyword_slugs
 from ..session import scratch_path, stored_path
 from ..sources import catalog_pages as cp
-from ..sources.tables import path_exists, read_partitioned, read_table, replace_day, scan_day, write_day_partitions
+from ..sources.tables import (land_days, path_exists, read_partitioned, read_table, replace_day, scan_day,
+                              write_day_partitions)
 from .star import Star
 from .star import dim_date as _dim_date
 
@@ -78,7 +79,7 @@ def land_search_day(spark: SparkSession, root: str, etl_date: str | None = None)
     path = stored_path(spark, root, BRONZE)
     if etl_date is None:
         log = read_table(spark, root, "search_log")
-        write_day_partitions(log.hint("rebalance", F.col("log_date")), path, "log_date")
+        land_days(log, path, "log_date")
     else:
         log = scan_day(spark, root, etl_date)
         replace_day(log, path, "log_date", etl_date)

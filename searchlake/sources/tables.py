@@ -23,6 +23,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "prior_plan_spells": schemas.PRIOR_PLAN_SPELLS,
 }
 
+#: Days of which a landing task writes files at the same time.
+OPEN_DAYS = 64
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -65,6 +68,21 @@ def write_day_partitions(df: DataFrame, path: str, partition_col: str | list[str
        .parquet(path))
 
 
+def land_days(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df`` as :func:`write_day_partitions` does, but without moving or sorting its rows.
+
+    Each task keeps a file open for every day that it meets, up to ``OPEN_DAYS``; only rows
+    of further days are sorted first.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, OPEN_DAYS)
+    try:
+        write_day_partitions(df, path, partition_col)
+    finally:
+        conf.set(name, before)
+
+
 def replace_day(df: DataFrame, path: str, partition_col: str, day: str) -> None:
     """Replace one day of a partitioned table with ``df``, also where ``df`` has no rows."""
     df.drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")

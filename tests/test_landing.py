@@ -1,4 +1,6 @@
 """Landing by day: what a repeated load replaces, and what the checks find in the stored table."""
+import glob
+
 from searchlake import schemas
 from searchlake.plans import jobs
 from searchlake.plans.star import Star
@@ -40,6 +42,15 @@ def test_landing_replaces_days_and_checks_read_the_stored_table(spark, tmp_dir):
     assert counts == {"20250301": (2, 1, False), "20250302": (1, 1, True)}
 
 
+def test_landing_leaves_rows_in_their_tasks(spark, tmp_dir):
+    days = [f"202503{d:02}" for d in range(1, 5)]
+    for part in "abc":
+        log_rows(spark, *[(d, part) for d in days]).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/search_log.parquet")
+    assert ids(jobs.land_search_day(spark, tmp_dir)) == sorted((d, p) for d in days for p in "abc")
+    files = glob.glob(f"{stored_path(spark, tmp_dir, jobs.BRONZE).removeprefix('file:')}/log_date=20250301/*.parquet")
+    assert len(files) == 3
+
+
 def test_calendar_covers_every_day_of_the_log(spark, tmp_dir):
     for days, expected in (([], ("20200101", "20301231")), (["20250301"], ("20200101", "20301231")),
                            (["20190704", "20310102"], ("20190101", "20311231"))):
