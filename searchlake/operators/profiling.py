@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ..functions.text import genre_items
 
 PROFILED_COLUMNS = ["eventid", "datetime", "user_id", "keyword", "category", "proxy_isp", "platform",
                     "networkType", "action", "userPlansMap"]
+#: Rows that a task groups by their event id.
+ROWS_PER_TASK = 250_000
 
 
 def late_events(log: DataFrame) -> DataFrame:
@@ -28,11 +32,16 @@ def late_events(log: DataFrame) -> DataFrame:
 def duplicate_event_ids(log: DataFrame) -> DataFrame:
     """Event ids seen more than once, with how many distinct whole-row versions they carry.
 
-    Identical rows are combined map-side first (grouping on every column,
-    nulls equal), so only one row per id and version crosses the shuffle.
+    Rows are told apart by 128-bit fingerprints (nulls equal), so tasks hold and
+    shuffle those instead of whole rows. One shuffle by id serves both groupings, into
+    as many tasks as the log needs, so that a task's memory doesn't grow with the log.
     """
-    per_version = log.where(F.col("eventid").isNotNull()) \
-                     .groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    tasks = max(1, math.ceil(log.count() / ROWS_PER_TASK))
+    # A hash passes over nulls, so it also gets which values and list items are null.
+    values = [*schemas.RAW_COLUMNS, *[F.isnull(c) for c in schemas.RAW_COLUMNS], F.transform("userPlansMap", F.isnull)]
+    versions = log.where(F.col("eventid").isNotNull()).select(
+        "eventid", F.xxhash64(F.lit(1), *values).alias("_a"), F.xxhash64(F.lit(2), *values).alias("_b"))
+    per_version = versions.repartition(tasks, "eventid").groupBy("eventid", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_version.groupBy("eventid").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
     return per_id.where(F.col("rows") > 1).select(
         "eventid", F.col("rows").cast("long"), F.col("versions").cast("long"),

@@ -1,5 +1,6 @@
 import json
 
+from searchlake import schemas
 from searchlake.operators import profiling, quality
 from searchlake.sources.catalog_pages import catalog_from_pages, refresh_catalog
 
@@ -27,6 +28,17 @@ def test_checks_catch_planted_faults(spark):
     assert [(r.key_value, r.rows) for r in refs] == [("9", 1)]
 
 
+def test_duplicate_ids_are_found_without_moving_whole_rows(spark):
+    rows = [("a", "x", ["p"]), ("a", "x", ["p"]), ("b", "x", ["p"]), ("b", None, ["p"]), ("b", "x", ["p", None]), ("c", "x", None),
+            (None, "x", None), (None, "x", None)]
+    log = spark.createDataFrame([tuple({"eventid": e, "keyword": k, "userPlansMap": p}.get(n) for n in schemas.SEARCH_LOG.names)
+                                 for e, k, p in rows], schemas.SEARCH_LOG)
+    found = profiling.duplicate_event_ids(log)
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 1, False), ("b", 3, 3, True)]
+    moved = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert len(moved) == 2 and "userPlansMap" not in moved[0]
+
+
 def test_malformed_plan_items(spark):
     log = spark.createDataFrame([("20250301", "e1", "u", ["broken", ":x", "Max:", "a:b:c", "VIP:direct", None])],
                                 "log_date string, eventid string, user_id string, userPlansMap array<string>")
