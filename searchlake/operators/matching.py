@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_genres, slugify
-from ..session import materialize
+from ..session import materialize, scratch_path
+from ..sources.tables import table_append
 
 MIN_DF = 2
 MAX_DF = 0.95
@@ -34,6 +35,8 @@ SCORE_DIGITS = 6
 NOT_MATCHED = "not_matched"
 #: Keywords and titles of a block; a task holds one block of each.
 BLOCK_ROWS = 16384
+#: Pairs of blocks that are dealt out together; the disk holds the copies of these only.
+ROUND_PAIRS = 24
 
 
 def gram_array(slug: Column, sizes: tuple[int, ...] = GRAM_SIZES) -> Column:
@@ -149,21 +152,29 @@ def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: Data
     known = materialize(vectors(title_weights, "title_id").join(one_per_slug, "title_id"), "title_vectors")
     n_q, n_t = (max(1, math.ceil(df.count() / block_rows)) for df in (queries, known))
 
-    def dealt(df: DataFrame, col: str, own: str, n: int, other: str, n_other: int) -> DataFrame:
-        """Rows of ``df`` in one of ``n`` blocks, once for every block of the other side."""
-        rows = df.withColumn(own, F.pmod(F.xxhash64(col), F.lit(n)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        # The tasks are few bytes and much work, so their number is given.
-        return rows.repartition(n_q * n_t, "q_block", "t_block").groupBy("q_block", "t_block")
+    def block(col: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
 
-    pairs = dealt(queries, "query", "q_block", n_q, "t_block", n_t).cogroup(
-        dealt(known, "title_id", "t_block", n_t, "q_block", n_q))
-    scored = pairs.applyInArrow(best_of_block, "query string, title_id string, title_slug string, dot double") \
-                  .withColumn("score", F.round("dot", SCORE_DIGITS))
-    best = scored.groupBy("query").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), "title_slug", "title_id")).alias("b"))
-    return best.select("query", F.col("b.title_id").alias("title_id"),
-                       F.col("b.title_slug").alias("title_slug"), (-F.col("b.neg")).alias("score"))
+    def dealt(rows: DataFrame, other: str, blocks: range) -> DataFrame:
+        """``rows`` once for every one of the other side's ``blocks``."""
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+        # The tasks are few bytes and much work, so their number is given.
+        return rows.repartition(len(asked) * n_t, "q_block", "t_block").groupBy("q_block", "t_block")
+
+    queries, known = queries.withColumn("q_block", block("query", n_q)), known.withColumn("t_block", block("title_id", n_t))
+    path, step = scratch_path(queries.sparkSession, "nearest_titles"), math.ceil(ROUND_PAIRS / n_t)
+    for first in range(0, n_q, step):
+        asked = range(first, min(first + step, n_q))
+        pairs = dealt(queries.where(F.col("q_block").between(asked[0], asked[-1])), "t_block", range(n_t)).cogroup(
+            dealt(known, "q_block", asked))
+        scored = pairs.applyInArrow(best_of_block, "query string, title_id string, title_slug string, dot double") \
+                      .withColumn("score", F.round("dot", SCORE_DIGITS))
+        best = scored.groupBy("query").agg(
+            F.min(F.struct((-F.col("score")).alias("neg"), "title_slug", "title_id")).alias("b"))
+        best = best.select("query", F.col("b.title_id").alias("title_id"),
+                           F.col("b.title_slug").alias("title_slug"), (-F.col("b.neg")).alias("score"))
+        table_append(best, path)
+    return queries.sparkSession.read.schema(best.schema).parquet(path)
 
 
 def catalog_model(catalog: DataFrame, n_titles: int | None = None, min_df: int = MIN_DF,
@@ -183,7 +194,7 @@ def catalog_model(catalog: DataFrame, n_titles: int | None = None, min_df: int =
 
 
 def keyword_map(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
-    """``(keyword, keyword_slug)`` for every distinct raw keyword (a missing one slugs as ``none``).
+    """``(keyword, keyword_slug, n)`` for every distinct raw keyword (a missing one slugs as ``none``) of ``n`` rows.
 
     Keywords repeat heavily, so they are de-duplicated (map-side first) before
     any text work; each distinct text is slugged once.
@@ -191,7 +202,7 @@ def keyword_map(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:
     kws = log.groupBy(F.col(keyword_col).alias("keyword")).agg(F.count("*").alias("n"))
     # Taking the keyword by its count keeps filters on the slug from being run on every row of the log.
     once = F.when(F.col("n") > 0, F.col("keyword"))
-    return kws.select("keyword", slugify(once, null_as="None").alias("keyword_slug"))
+    return kws.select("keyword", slugify(once, null_as="None").alias("keyword_slug"), "n")
 
 
 def keyword_slugs(log: DataFrame, keyword_col: str = "keyword") -> DataFrame:

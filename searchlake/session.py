@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,24 @@ def stored_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{base}/searchlake-tables/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]):
+    """Run a block under other session settings and put the earlier ones back."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+#: For writing tables: what a write has shuffled is removed when it ends, and files are packed tightly.
+TABLE_WRITES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.parquet.compression.codec": "zstd"}
+
+
 def materialize(df, name: str = "stage", partition_by: str | None = None):
     """Compute ``df`` once, store it as Parquet in the shared checkpoint folder, and read it back.
 
@@ -89,5 +108,6 @@ def materialize(df, name: str = "stage", partition_by: str | None = None):
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(path)
+    with settings(spark, TABLE_WRITES):
+        w.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..session import TABLE_WRITES, settings
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "search_log": schemas.SEARCH_LOG,
@@ -62,10 +63,11 @@ def write_day_partitions(df: DataFrame, path: str, partition_col: str | list[str
     Other partitions of the table are left alone, so rerunning one day
     replaces that day and nothing else.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
-       .parquet(path))
+    with settings(df.sparkSession, TABLE_WRITES):
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col)
+           .parquet(path))
 
 
 def land_days(df: DataFrame, path: str, partition_col: str) -> None:
@@ -74,13 +76,8 @@ def land_days(df: DataFrame, path: str, partition_col: str) -> None:
     Each task keeps a file open for every day that it meets, up to ``OPEN_DAYS``; only rows
     of further days are sorted first.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(name)
-    conf.set(name, OPEN_DAYS)
-    try:
+    with settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_DAYS}):
         write_day_partitions(df, path, partition_col)
-    finally:
-        conf.set(name, before)
 
 
 def replace_day(df: DataFrame, path: str, partition_col: str, day: str) -> None:
@@ -103,7 +100,8 @@ def table_append(df: DataFrame, path: str, partition_by: str | None = None) -> N
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
-    w.parquet(path)
+    with settings(df.sparkSession, TABLE_WRITES):
+        w.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
