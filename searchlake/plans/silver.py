@@ -10,6 +10,8 @@ from ..functions.dates import date_key_of, event_time
 from ..functions.rules import fill_guest_id
 from ..functions.text import split_pair
 from ..operators.matching import NOT_MATCHED, keyword_map, match_keywords
+from ..operators.rare import join_keywords
+from ..session import materialize
 
 
 def in_day_searches(log: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | No
     Guest ids are filled, keywords slugged (a missing keyword becomes ``none``),
     rows with an empty slug dropped, and every distinct slug matched once.
     Text work runs on distinct keywords only; the events then meet a
-    keyword-to-title map in a single join. A precomputed ``match`` (from
+    keyword-to-title map, without a shuffle where their keyword is a common one. A precomputed ``match`` (from
     :func:`match_keywords`) or a fitted catalog (from ``fit_catalog``) may be
     passed in.
     """
@@ -48,11 +50,12 @@ def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | No
     m = match.where(F.col("matched")).select(
         "keyword_slug", F.col("genres").alias("m_genres"), F.col("title").alias("m_title"),
         F.col("title_slug").alias("m_slug"), F.col("title_id").alias("m_id"))
-    kwm = kw.join(m, "keyword_slug", "left").withColumnRenamed("keyword_slug", "original_keyword_slug")
-    out = rows.join(kwm, rows["original_keyword"].eqNullSafe(kwm["keyword"]))
+    kwm = kw.join(m, "keyword_slug", "left").withColumnsRenamed(
+        {"keyword_slug": "original_keyword_slug", "keyword": "_typed", "n": "_n"})
+    out = join_keywords(rows, materialize(kwm, "keyword_titles"), "original_keyword")
     hit = F.col("m_id").isNotNull()
     out = out.select(
-        *[rows[c] for c in rows.columns], "original_keyword_slug",
+        *rows.columns, "original_keyword_slug",
         F.when(hit, F.col("m_genres")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_category"),
         F.when(hit, F.col("m_title")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_normalized"),
         F.when(hit, F.col("m_slug")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_normalized_slug"))
