@@ -10,6 +10,7 @@ from ..functions.dates import event_time
 from ..functions.rules import classify_network
 from ..functions.text import norm, split_levels
 from .matching import NOT_MATCHED
+from .rare import split_shared
 
 CATEGORY_KEY_COLS = ["main_keyword_category", "sub1_keyword_category", "sub2_keyword_category",
                      "sub3_keyword_category"]
@@ -48,6 +49,15 @@ def fact_rows(searches: DataFrame, network: DataFrame, platform: DataFrame,
     return schemas.conform(rows, schemas.FACT_SEARCH)
 
 
+def distinct_fact_rows(searches: DataFrame, network: DataFrame, platform: DataFrame, category: DataFrame) -> DataFrame:
+    """:func:`fact_rows` without whole-row repeats; ``searches`` is read three times.
+
+    Equal rows have the same id, day and user, so searches that share theirs with no other are not compared.
+    """
+    single, shared = split_shared(searches, ["event_id", "date_key", "user_id"])
+    return fact_rows(single, network, platform, category).union(fact_rows(shared, network, platform, category).distinct())
+
+
 def new_fact_rows(rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Whole-row de-duplication, then drop events whose id is already loaded for the same day.
 

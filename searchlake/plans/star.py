@@ -25,7 +25,7 @@ from .. import schemas
 from ..functions.dates import date_parts, date_spine
 from ..operators import bridge as br
 from ..operators import dimensions as dims
-from ..operators.facts import fact_rows
+from ..operators.facts import distinct_fact_rows
 from ..operators.ledger import KeyLedger
 from ..operators.marts import mart_plan_month, mart_search_base, mart_search_category
 from ..operators.matching import keyword_slugs, match_keywords
@@ -156,8 +156,7 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        rows = fact_rows(self.searches, self.dim_network, self.dim_platform, self.dim_category)
-        return materialize(rows.distinct())
+        return materialize(distinct_fact_rows(self.searches, self.dim_network, self.dim_platform, self.dim_category))
 
     # ---- marts --------------------------------------------------------
     @cached_property
