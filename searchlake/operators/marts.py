@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import month_label
 from ..functions.rules import GUEST_ID, time_slot
+from ..llm.bloom import mark_possible
+from ..session import materialize
 from .matching import NOT_MATCHED
+from .rare import split_shared
 
 CATEGORY_COLS = ["main_category", "sub1_category", "sub2_category", "sub3_category"]
-_GUEST_SPREAD = 1024
 
 
 def submitted(fact: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def plan_state(events: DataFrame, bridge: DataFrame, guest_id: str = GUEST_ID) -
     A user is on a plan when some spell started on or before the event's date
     and was last seen on or after it (or has no recent date). The spell lookup
     runs once per distinct (user, day), never per event, so rows never
-    multiply; guests skip it and are spread over many join keys so the shared
-    guest id does not gather in one task.
+    multiply. Only events that a filter of these pairs lets through are joined
+    with them; guests and most events without a plan stay where they are.
     """
     users = events.where(F.col("user_id") != guest_id).select("user_id", "date").distinct()
     spells = bridge.select(F.col("user_id").alias("b_user"), "first_effective_date",
@@ -35,16 +37,15 @@ def plan_state(events: DataFrame, bridge: DataFrame, guest_id: str = GUEST_ID) -
                           & (spells.first_effective_date <= users.date)
                           & (spells.recent_effective_date.isNull()
                              | (spells.recent_effective_date >= users.date)))
-                    .select(F.col("user_id").alias("_uk"), F.col("date").alias("_d")).distinct()
-                    .withColumn("_on_plan", F.lit(True)))
-    is_guest = F.col("user_id") == guest_id
-    salt = F.concat(F.lit("~guest~"),
-                    (F.abs(F.xxhash64("event_id", "date_key", "keyword")) % _GUEST_SPREAD).cast("string"))
-    keyed = events.withColumn("_uk", F.when(is_guest, salt).otherwise(F.col("user_id"))) \
-                  .withColumn("_d", F.col("date"))
-    out = keyed.join(holding, ["_uk", "_d"], "left")
-    state = (F.when(is_guest, "guest").when(F.col("_on_plan").isNotNull(), "plan").otherwise("noplan"))
-    return out.withColumn("user_state_at_search", state).drop("_uk", "_d", "_on_plan")
+                    .select("user_id", "date").distinct().withColumn("_on_plan", F.lit(True)))
+    holding = materialize(holding, "plan_days")
+    pair = F.xxhash64("user_id", "date")
+    keyed = events.withColumn("_pair", F.when(F.col("user_id") != guest_id, pair))
+    marked = mark_possible(keyed, "_pair", holding.select(pair.alias("_pair"))).drop("_pair")
+    asked = marked.where("_possible").join(holding, ["user_id", "date"], "left").select(
+        *events.columns, F.when(F.col("_on_plan"), "plan").otherwise("noplan").alias("user_state_at_search"))
+    return marked.where("not _possible").select(
+        *events.columns, F.when(F.col("user_id") == guest_id, "guest").otherwise("noplan").alias("user_state_at_search")).union(asked)
 
 
 def mart_search_base(fact: DataFrame, dim_date: DataFrame, platform: DataFrame, network: DataFrame,
@@ -72,8 +73,10 @@ def mart_search_category(base: DataFrame) -> DataFrame:
     """One row per matched search and distinct genre of its title, whole-row de-duplicated."""
     matched = base.where(F.col("main_category").isNotNull() & (F.col("main_category") != NOT_MATCHED))
     genres = F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in CATEGORY_COLS])))
-    rows = matched.withColumn("category", F.explode(genres))
-    return schemas.conform(rows, schemas.MART_SEARCH_CATEGORY).distinct()
+    # A search has each genre once, so only searches with the same id, day and user can give equal rows.
+    single, shared = (schemas.conform(part.withColumn("category", F.explode(genres)), schemas.MART_SEARCH_CATEGORY)
+                      for part in split_shared(matched, ["event_id", "date_key", "user_id"]))
+    return single.union(shared.distinct())
 
 
 def user_months(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
