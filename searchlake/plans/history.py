@@ -16,9 +16,10 @@ from .. import schemas
 from ..functions.dates import event_time
 from ..functions.rules import classify_device, classify_isp, classify_network, fill_guest_id, normalize_label
 from ..operators.matching import NOT_MATCHED, keyword_map
+from ..operators.rare import join_keywords, split_shared
 from ..operators.users import user_batch, widen_users
 from ..session import materialize, scratch_path
-from ..sources.tables import read_or_empty, read_partitioned, read_table, write_day_partitions
+from ..sources.tables import land_days, read_or_empty, read_partitioned, read_table, write_day_partitions
 
 _CELLS = T.StructType([T.StructField(n, t) for n, t in [
     ("date_key", T.StringType()), ("rows", T.LongType()), ("sum", T.DecimalType(38, 0)), ("log_date", T.StringType())]])
@@ -36,19 +37,21 @@ def history_rows(log: DataFrame, match: DataFrame) -> DataFrame:
     ``match`` is a keyword match that covers the log. Null keywords and empty slugs are
     left out. A missing platform or provider reads ``unknown``.
     """
-    typed = keyword_map(log.where("keyword is not null")).where("keyword_slug != ''").withColumnRenamed("keyword", "_typed")
+    typed = keyword_map(log.where("keyword is not null")).where("keyword_slug != ''").withColumnsRenamed({"keyword": "_typed", "n": "_n"})
     titles = match.where("matched").select("keyword_slug", "title", "title_slug", "genres", F.lit(True).alias("_hit"))
-    words = typed.join(titles, "keyword_slug", "left").withColumnRenamed("keyword_slug", "_slug")
+    words = materialize(typed.join(titles, "keyword_slug", "left").withColumnRenamed("keyword_slug", "_slug"), "keyword_titles")
     hit = F.col("_hit").isNotNull()
-    rows = with_event_day(log).join(words, F.col("keyword") == F.col("_typed"))
-    return rows.select(
+    # Equal rows have the same id and day, so searches that share theirs with no other are not compared.
+    single, shared = (join_keywords(part, words, "keyword").select(
         F.col("eventid").alias("event_id"), "datetime_log", "date_key", fill_guest_id(F.col("user_id")).alias("user_id"),
         F.when(hit, F.col("title")).otherwise(F.col("keyword")).alias("keyword"),
         F.when(hit, F.col("title_slug")).otherwise(F.col("_slug")).alias("keyword_slug"),
         F.when(hit, F.col("genres")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_category"), "category", "action",
         normalize_label(F.col("platform")).alias("platform"), classify_device(F.col("platform")).alias("device_type"),
         normalize_label(F.col("proxy_isp")).alias("proxy_isp"), classify_network(F.col("networkType")).alias("network_type"),
-        classify_isp(F.col("proxy_isp")).alias("isp_group")).distinct()
+        classify_isp(F.col("proxy_isp")).alias("isp_group"))
+        for part in split_shared(with_event_day(log).where("keyword is not null"), ["eventid", "date_key"]))
+    return single.union(shared.distinct())
 
 
 class SearchHistory:
@@ -76,9 +79,7 @@ class SearchHistory:
         rows = log.where(F.col("log_date").isin([r[0] for r in sources.collect()]))
         day = F.date_format(event_time(F.col("datetime")), "yyyyMMdd")
         built = history_rows(rows.where(day.isin(days)), match)
-        # One shuffle brings each day's rows together; a few writers per day keep its files large.
-        spread = F.pmod(F.xxhash64("event_id"), F.lit(4))
-        write_day_partitions(built.repartition("date_key", spread), f"{self.path}/searches", "date_key")
+        land_days(built, f"{self.path}/searches", "date_key")  # folders hold few days each, so files stay large
         write_day_partitions(new, f"{self.path}/index", "log_date")  # last, so that a rebuild that broke off runs again
         return sorted(days)
 
