@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..llm.bloom import mark_possible
 from ..operators.matching import NOT_MATCHED, match_keywords
 from ..session import materialize, scratch_path
 from ..sources.catalog_pages import refresh_catalog
 from ..sources.tables import read_partitioned, read_table, write_day_partitions
 
+#: Days rewritten together; until they are done, the disk holds their old and new files.
+DAYS_AT_ONCE = 7
 _VALUES = {"title": "keyword_normalized", "title_slug": "keyword_normalized_slug", "genres": "keyword_category"}
 
 
@@ -31,10 +34,14 @@ def correct_searches(spark: SparkSession, path: str, changes: DataFrame) -> list
     slugs = changes.select(F.col("keyword_slug").alias("original_keyword_slug"), *[f"new_{c}" for c in _VALUES])
     days = [r[0] for r in searches.join(slugs, "original_keyword_slug", "left_semi").select("date_key").distinct().collect()]
     new = {name: F.coalesce(f"new_{c}", name) for c, name in _VALUES.items()}
-    fixed = searches.where(F.col("date_key").isin(days)).join(slugs, "original_keyword_slug", "left").withColumns(new)
-    if days:
-        write_day_partitions(fixed.select(*searches.columns), path, "date_key")
-    return sorted(days)
+    marked = mark_possible(searches, "original_keyword_slug", slugs.select("original_keyword_slug"))
+    fixed = marked.where("_possible").join(slugs, "original_keyword_slug", "left").withColumns(new)
+    # Only searches of changed keywords are shuffled.
+    corrected = marked.where("not _possible").select(*searches.columns).union(fixed.select(*searches.columns))
+    days = sorted(days)
+    for i in range(0, len(days), DAYS_AT_ONCE):
+        write_day_partitions(corrected.where(F.col("date_key").isin(days[i:i + DAYS_AT_ONCE])), path, "date_key")
+    return days
 
 
 def catalog_refresh_rematch(spark: SparkSession, root: str) -> DataFrame:
