@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import GUEST_ID, classify_device, fill_guest_id, normalize_label
 from ..session import materialize
 from .matching import NOT_MATCHED, keyword_map
+from .rare import join_keywords
 
 _RANGE = ["session_id", "_part"]
 
@@ -84,20 +85,21 @@ def session_searches(log: DataFrame, match: DataFrame) -> DataFrame:
     ``match`` is a keyword match that covers the log. Repeated rows count once; rows
     without a time or with an empty keyword slug are left out.
     """
-    fields = F.struct(*log.columns)
-    events = log.distinct().where("event_time is not null").withColumn(
-        "fingerprint", F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary"), 256))
+    # The fingerprint is made last, so that no table or shuffle before has to hold it.
+    events = log.distinct().where("event_time is not null").withColumn("_sent_user", F.col("user_id"))
+    sent = F.struct(*[F.col("_sent_user" if c == "user_id" else c).alias(c) for c in log.columns])
+    fingerprint = F.sha2(F.to_json(sent, {"ignoreNullFields": "false"}).cast("binary"), 256)
     titles = match.where("matched").select("keyword_slug", "title", "title_slug", "genres", F.lit(True).alias("_hit"))
     words = keyword_map(log).where("keyword_slug != ''").join(titles, "keyword_slug", "left") \
-                            .withColumnsRenamed({"keyword": "_typed", "keyword_slug": "_slug"})
+                            .withColumnsRenamed({"keyword": "_typed", "keyword_slug": "_slug", "n": "_n"})
     hit = F.col("_hit").isNotNull()
-    return known_users(events).join(words, F.col("keyword").eqNullSafe(F.col("_typed"))).select(
+    return join_keywords(materialize(known_users(events), "known_users"), materialize(words, "keyword_titles"), "keyword").select(
         "session_id", F.col("event_time").alias("datetime_log"), F.date_format("event_time", "yyyyMMdd").alias("date_key"),
         "user_id", "known_user_id", F.when(hit, F.col("title")).otherwise(F.col("keyword")).alias("keyword"),
         F.when(hit, F.col("title_slug")).otherwise(F.col("_slug")).alias("keyword_slug"),
         F.when(hit, F.col("genres")).otherwise(F.lit(NOT_MATCHED)).alias("keyword_category"), "category",
         normalize_label(F.col("platform")).alias("platform"), classify_device(F.col("platform")).alias("device_type"),
-        "fingerprint")
+        F.substring(fingerprint, 1, 32).alias("fingerprint"))
 
 
 def reformulations(paths: DataFrame, match: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def load_session_searches(log: DataFrame, match: DataFrame, path: str) -> DataFr
     spark = log.sparkSession
     loaded = read_or_empty(spark, path, _STORED).select("date_key", "fingerprint")
     new = session_searches(log, match).join(loaded, ["date_key", "fingerprint"], "left_anti")
-    table_append(materialize(new.select(*_STORED.names), "new_sessions"), path, "date_key")
+    table_append(new.select(*_STORED.names), path, "date_key")
     return read_or_empty(spark, path, _STORED).select(*schemas.SESSION_SEARCHES.names)
 
 
