@@ -40,12 +40,46 @@ _JOIN = 0xD1342543DE82EF95
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The ``best`` (``np.minimum`` or ``np.maximum``) of each stretch of ``width`` values."""
+    """The ``best`` (``np.minimum`` or ``np.maximum``) of each stretch of ``width`` values, along the last axis."""
     reach = 1
     while 2 * reach <= width:
-        values = best(values[:-reach], values[reach:])
+        values = best(values[..., :-reach], values[..., reach:])
         reach *= 2
-    return best(values[:len(values) - width + reach], values[width - reach:]) if reach < width else values
+    rest = width - reach
+    return best(values[..., :-rest], values[..., rest:]) if rest else values
+
+
+def stretch_centres(values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Where ``values`` have the smallest one of some stretch of ``width`` along the last axis, an array per axis."""
+    n = values.shape[-1]
+    if n < width:
+        return (np.empty(0, int),) * values.ndim
+    least = np.zeros((*values.shape[:-1], n + width - 1), values.dtype)
+    least[..., width - 1:n] = sliding(np.minimum, values, width)
+    return np.nonzero(sliding(np.maximum, least, width) == values)
+
+
+def next_lower(values: np.ndarray, borders: np.ndarray, step: int) -> np.ndarray:
+    """The place of the next lower value after (``step`` 1) or before (-1) each one, or -1.
+
+    A value whose neighbour in this direction lies behind one of ``borders`` is marked there.
+    """
+    near = np.where(borders, -1, np.arange(step, len(values) + step))
+    open_ = np.flatnonzero(~borders)
+    while len(open_):
+        # All between a value and its neighbour is as high as the neighbour at least, so both can be passed at once.
+        open_ = open_[values[near[open_]] >= values[open_]]
+        near[open_] = near[near[open_]]
+        open_ = open_[near[open_] >= 0]
+    return near
+
+
+def window_spans(values: np.ndarray, centres: np.ndarray, series: np.ndarray,
+                 sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and stop of the window around each of ``centres``, which hold ``values`` and lie in ``series`` of ``sizes``."""
+    new = np.concatenate([[True], series[1:] != series[:-1], [True]])
+    before, after = next_lower(values, new[:-1], -1), next_lower(values, new[1:], 1)
+    return np.where(before < 0, 0, centres[before] + 1), np.where(after < 0, sizes, centres[after])
 
 
 def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
@@ -54,18 +88,12 @@ def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]
     Only such nodes are the smallest value of some stretch of ``width``, and their windows end at each other.
     Equal values have the same window, each as a centre of its own.
     """
-    if len(values) < width:
+    centres, = stretch_centres(values, width)
+    if not len(centres):
         return []
-    least = np.zeros(len(values) + width - 1, values.dtype)
-    least[width - 1:len(values)] = sliding(np.minimum, values, width)
-    centres = np.flatnonzero(sliding(np.maximum, least, width) == values)
-    starts, stops, open_ = [], [len(values)] * len(centres), []
-    for k, (at, value) in enumerate(zip(centres.tolist(), values[centres].tolist())):
-        while open_ and open_[-1][2] > value:
-            stops[open_.pop()[0]] = at
-        starts.append(0 if not open_ else starts[open_[-1][0]] if open_[-1][2] == value else open_[-1][1] + 1)
-        open_.append((k, at, value))
-    return list(zip(starts, centres.tolist(), stops))
+    one = np.zeros(len(centres), int)
+    starts, stops = window_spans(values[centres], centres, one, one + len(values))
+    return list(zip(starts.tolist(), centres.tolist(), stops.tolist()))
 
 
 def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
@@ -80,24 +108,26 @@ def passage_windows(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = H
     @returns_memory
     def windows(batches):
         for batch in batches:
-            ids, marks, spans = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            parts = []
+            for row, text in enumerate(batch.column(1)):
                 shingles = shingle_hashes(word_hashes(text.as_py()))
-                last = len(shingles) - 1
-                for k in range(hashes if last + 1 >= width else 0):
-                    found = np.array(compact_windows(shingles * salts[k], width))
-                    centre = found[:, 1]
-                    beside = np.clip(centre + (SHINGLE_WORDS if k % 2 == 0 else -SHINGLE_WORDS), 0, last)
-                    mark = mix(shingles[centre] * np.uint64(3) + shingles[beside] + salts[k])
-                    one = np.unique(mark ^ found[:, 0].astype(np.uint64), return_index=True)[1]
-                    marks.append(mark[one])
-                    spans.append(found[one][:, ::2])
-                    ids.append(np.full(len(one), doc_id, np.int64))
-            if ids:
-                span = np.concatenate(spans).astype(np.int32)
+                if len(shingles) < width:
+                    continue
+                values = shingles * salts[:, None]
+                k, centre = stretch_centres(values, width)
+                beside = np.clip(centre + np.where(k % 2 == 0, SHINGLE_WORDS, -SHINGLE_WORDS), 0, len(shingles) - 1)
+                mark = shingles[centre] * np.uint64(3) + shingles[beside] + salts[k]
+                parts.append((mark, values[k, centre], centre, np.full(len(k), row), row * hashes + k,
+                              np.full(len(k), len(shingles))))
+            if parts:
+                marks, values, centres, rows, series, sizes = map(np.concatenate, zip(*parts))
+                starts, stops = window_spans(values, centres, series, sizes)
+                marks = mix(marks)
+                one = np.unique(mix(marks + starts.astype(np.uint64)) + series.astype(np.uint64), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.concatenate(ids)),
-                     pa.array(span[:, 0]), pa.array(span[:, 1])], names=["signature", "doc_id", "start", "stop"])
+                    [pa.array(marks[one].view(np.int64)), batch.column(0).take(pa.array(rows[one])),
+                     pa.array(starts[one].astype(np.int32)), pa.array(stops[one].astype(np.int32))],
+                    names=["signature", "doc_id", "start", "stop"])
 
     return docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary")).mapInArrow(
         windows, "signature long, doc_id long, start int, stop int")
@@ -221,13 +251,15 @@ def stretch_signatures(shingles: np.ndarray, whole: np.ndarray, near: np.ndarray
     for low, high in runs(whole):
         add(mix(stretch_sums(shingles[low:high + width - 1], width)), low)
     salts = mix(np.arange(MINIMA_SETS * minima, dtype=np.uint64) + np.uint64(1000 * minima)) | np.uint64(1)
+    salts = salts.reshape(MINIMA_SETS, minima, 1)
     for low, high in runs(near):
         part = shingles[low:high + width - 1]
-        for k in range(MINIMA_SETS):
-            joined = np.full(high - low, k + 1, np.uint64)
-            for salt in salts[k * minima:(k + 1) * minima]:
-                joined = joined * np.uint64(_JOIN) + sliding(np.minimum, part * salt, width)
-            add(mix(joined), low)
+        joined = np.repeat(np.arange(1, MINIMA_SETS + 1, dtype=np.uint64)[:, None], high - low, axis=1)
+        for k in range(minima):
+            joined *= np.uint64(_JOIN)
+            joined += sliding(np.minimum, part * salts[:, k], width)
+        for values in mix(joined):
+            add(values, low)
     return tuple(map(np.concatenate, zip(*out))) if out else (shingles[:0], np.empty(0, int), np.empty(0, int))
 
 

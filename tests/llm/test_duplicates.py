@@ -7,7 +7,7 @@ import numpy as np
 
 from searchlake.llm.components import connected_components
 from searchlake.llm.near_duplicates import COUNTERS, near_duplicate_groups, prefix_keys
-from searchlake.llm.repeated_passages import compact_windows, repeated_passages
+from searchlake.llm.repeated_passages import compact_windows, repeated_passages, window_spans
 from searchlake.llm.words import WORD, cut_words, join_spans, remove_spans
 
 
@@ -80,6 +80,12 @@ def test_compact_windows_cover_every_stretch():
             assert sum(s <= i and j <= e and c == centre for s, c, e in windows) == 1
 
 
+def test_windows_of_several_series_stay_apart():
+    values, centres = np.array([5, 3, 3, 9, 1, 2]), np.array([0, 4, 6, 2, 5, 1])
+    starts, stops = window_spans(values, centres, np.array([0, 0, 0, 1, 1, 2]), np.array([8, 8, 8, 7, 7, 3]))
+    assert starts.tolist() == [0, 0, 0, 0, 0, 0] and stops.tolist() == [4, 8, 8, 5, 7, 3]
+
+
 def test_repeated_passages(documents):
     passage, near = text(10, 60), edited(text(11, 110), 50)
     texts = [text(20) + " " + passage + " " + text(21), passage.upper() + " " + text(22), text(23), None, "", "short",
