@@ -11,6 +11,8 @@ a time and is tested against this).
 Silver tables (partitioned by day), dimensions, bridge, fact and marts are
 stored as Parquet tables in the shared checkpoint folder, so every consumer
 reuses them and lost executors never force a recomputation from the raw log.
+The genre mart repeats what the search mart holds; reports on it read its rows
+without storing them.
 """
 
 from __future__ import annotations
@@ -165,9 +167,14 @@ class Star:
                                             self.dim_network, self.dim_category, self.bridge),
                            "dmt_search_event_base")
 
+    @cached_property
+    def genre_rows(self) -> DataFrame:
+        """Rows of the genre mart, worked out from the search mart by whoever reads them."""
+        return mart_search_category(self.mart_search_base)
+
     @cached_property
     def mart_search_category(self) -> DataFrame:
-        return materialize(mart_search_category(self.mart_search_base), "dmt_search_event_category")
+        return materialize(self.genre_rows, "dmt_search_event_category")
 
     @cached_property
     def mart_plan_month(self) -> DataFrame:

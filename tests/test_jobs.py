@@ -23,6 +23,14 @@ def test_correction_pairs_agree_with_the_match_rate(spark, data_dir):
     assert rows == sorted(rows)
 
 
+def test_genre_reports_do_not_store_the_genre_mart(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    jobs.clear_cache()
+    searches = jobs.category_frequency(spark, root).agg(F.sum("searches")).first()[0]
+    assert "mart_search_category" not in vars(jobs.star(spark, root))
+    assert searches == jobs.mart_search_category(spark, root).count() > 0
+
+
 def test_changed_input_gives_new_results(spark, data_dir, tmp_dir):
     root = os.path.join(tmp_dir, "tables")
     os.mkdir(root)
