@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.rules import classify_device, classify_isp, classify_network, flag_paid, normalize_label
 from ..functions.text import norm, slugify
+from ..session import materialize
 from .keys import allocate_keys, max_key
 from .ledger import KeyLedger
 
@@ -113,7 +114,7 @@ def backfill_dimension(members: DataFrame, spec: DimensionSpec, prior: DataFrame
     spark = members.sparkSession
     if prior is None:
         prior = spark.createDataFrame([], spec.schema)
-    first = members.groupBy(*spec.attributes).agg(F.min("day").alias("first_day"))
+    first = materialize(members.groupBy(*spec.attributes).agg(F.min("day").alias("first_day")), "members")
     new = _new_members(first, prior, spec)
     if ledger is None:
         keyed = allocate_keys(new, max_key(prior, spec.key_col), ["first_day", *spec.business_key],

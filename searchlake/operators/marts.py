@@ -69,13 +69,18 @@ def mart_search_base(fact: DataFrame, dim_date: DataFrame, platform: DataFrame,
     return schemas.conform(ev, schemas.MART_SEARCH_BASE)
 
 
-def mart_search_category(base: DataFrame) -> DataFrame:
-    """One row per matched search and distinct genre of its title, whole-row de-duplicated."""
+def mart_search_category(base: DataFrame, short_ids: bool = False) -> DataFrame:
+    """One row per matched search and distinct genre of its title, whole-row de-duplicated.
+
+    ``short_ids`` says that ``base`` comes from facts with short ids, which tell the searches that may repeat.
+    """
     matched = base.where(F.col("main_category").isNotNull() & (F.col("main_category") != NOT_MATCHED))
     genres = F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in CATEGORY_COLS])))
     # A search has each genre once, so only searches with the same id, day and user can give equal rows.
+    parts = (matched.where("event_id = ''"), matched.where("event_id is null or event_id != ''")) if short_ids \
+        else split_shared(matched, ["event_id", "date_key", "user_id"])
     single, shared = (schemas.conform(part.withColumn("category", F.explode(genres)), schemas.MART_SEARCH_CATEGORY)
-                      for part in split_shared(matched, ["event_id", "date_key", "user_id"]))
+                      for part in parts)
     return single.union(shared.distinct())
 
 

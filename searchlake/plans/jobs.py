@@ -145,7 +145,7 @@ def catalog_tfidf(spark: SparkSession, root: str) -> DataFrame:
 def user_first_last(spark: SparkSession, root: str) -> DataFrame:
     """Each user's first and last search time and number of searches over the window."""
     ts = event_time(F.col("date_log"))
-    return star(spark, root).searches.groupBy("user_id").agg(
+    return star(spark, root).search_rows.groupBy("user_id").agg(
         F.min(ts).alias("first_search_dt"), F.max(ts).alias("last_search_dt"),
         F.count(F.lit(1)).alias("searches"))
 
@@ -267,7 +267,7 @@ def plan_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
 def keyword_correction_pairs(spark: SparkSession, root: str) -> DataFrame:
     """What users typed and the nearest catalog title, below the matching threshold too, most searched first."""
     st = star(spark, root)
-    typed = st.searches.where("category = 'enter'").groupBy(F.col("original_keyword_slug").alias("keyword_slug")).agg(
+    typed = st.search_rows.where("category = 'enter'").groupBy(F.col("original_keyword_slug").alias("keyword_slug")).agg(
         F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
     return (keyword_title_match(spark, root).where("score > 0").join(typed, "keyword_slug")
             .select("keyword_slug", "title_id", "title", "title_slug", "score", "matched", "searches", "users")
@@ -293,7 +293,7 @@ def mart_plan_month(spark: SparkSession, root: str) -> DataFrame:
 
 def user_months(spark: SparkSession, root: str) -> DataFrame:
     st = star(spark, root)
-    return _user_months(st.fact, st.dim_date)
+    return _user_months(st.report_facts, st.dim_date)
 
 
 # ---- audience ----------------------------------------------------------------
@@ -301,7 +301,7 @@ def user_months(spark: SparkSession, root: str) -> DataFrame:
 def plan_conversions(spark: SparkSession, root: str) -> DataFrame:
     """Who searched without a plan and then took a first one, after how many days and searches."""
     st = star(spark, root)
-    return audience.plan_conversions(st.mart_search_base, st.bridge, st.dim_subscription)
+    return audience.plan_conversions(st.report_rows, st.bridge, st.dim_subscription)
 
 
 def searcher_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +318,7 @@ def catalog_supply_demand(spark: SparkSession, root: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------
 
 def _base(spark, root):
-    return star(spark, root).mart_search_base
+    return star(spark, root).report_rows
 
 
 def _cat(spark, root):
@@ -409,7 +409,7 @@ def device_network_matrix(spark, root):
 
 
 def match_rate_daily(spark, root):
-    return reports.match_rate_daily(star(spark, root).searches)
+    return reports.match_rate_daily(star(spark, root).search_rows)
 
 
 def title_search_trend_daily(spark, root):
@@ -417,11 +417,11 @@ def title_search_trend_daily(spark, root):
 
 
 def unmatched_keywords(spark, root):
-    return reports.unmatched_keywords(star(spark, root).searches)
+    return reports.unmatched_keywords(star(spark, root).search_rows)
 
 
 def top_corrected_titles(spark, root, k: int = 10):
-    return reports.top_corrected_titles(star(spark, root).searches, k)
+    return reports.top_corrected_titles(star(spark, root).search_rows, k)
 
 
 # ---- quality and profiles ----------------------------------------------------
@@ -443,7 +443,7 @@ def quality_not_null_marts(spark, root):
 
 
 def quality_unique_event_ids(spark, root):
-    return quality.check_unique(_base(spark, root), "event_id")
+    return quality.check_unique(star(spark, root).mart_search_base, "event_id")
 
 
 def quality_accepted_values(spark, root):

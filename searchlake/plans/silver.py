@@ -23,6 +23,12 @@ def in_day_searches(log: DataFrame) -> DataFrame:
     return log.where(date_key_of(F.col("datetime")) == F.col("log_date"))
 
 
+def search_identities(log: DataFrame) -> DataFrame:
+    """``(event_id, date_key, user_id)`` of the in-day rows, as :func:`normalize_searches` gives them."""
+    return in_day_searches(log).select(F.col("eventid").alias("event_id"), date_key_of(F.col("datetime")).alias("date_key"),
+                                       fill_guest_id(F.col("user_id")).alias("user_id"))
+
+
 def normalize_searches(log: DataFrame, catalog: DataFrame, match: DataFrame | None = None,
                        n_titles: int | None = None, fitted=None) -> DataFrame:
     """Clean searches and attach the matched title, its slug and its normalised genres.

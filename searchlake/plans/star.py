@@ -11,8 +11,10 @@ a time and is tested against this).
 Silver tables (partitioned by day), dimensions, bridge, fact and marts are
 stored as Parquet tables in the shared checkpoint folder, so every consumer
 reuses them and lost executors never force a recomputation from the raw log.
-The genre mart repeats what the search mart holds; reports on it read its rows
-without storing them.
+Silver searches, facts and the search mart are each as large as the log, so they
+are stored only when they are asked for. Everything else reads ``search_rows``,
+``fact_rows``, ``report_facts``, ``report_rows`` and ``genre_rows``: the same rows from the
+table if it is stored, or else worked out from the log and one narrow table.
 """
 
 from __future__ import annotations
@@ -29,12 +31,12 @@ from ..operators import bridge as br
 from ..operators import dimensions as dims
 from ..operators.facts import distinct_fact_rows
 from ..operators.ledger import KeyLedger
-from ..operators.marts import mart_plan_month, mart_search_base, mart_search_category
+from ..operators.marts import mart_plan_month, mart_search_base, mart_search_category, submitted
 from ..operators.matching import keyword_slugs, match_keywords
 from ..operators.users import backfill_users
 from ..session import materialize, scratch_path
 from ..sources.tables import read_table
-from .silver import normalize_searches, user_plans
+from .silver import normalize_searches, search_identities, user_plans
 
 CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2030-12-31"
@@ -88,11 +90,22 @@ class Star:
     def keyword_match(self) -> DataFrame:
         return materialize(match_keywords(keyword_slugs(self.raw_log), self.catalog))
 
+    def _stored(self, name: str) -> bool:
+        return name in self.__dict__
+
+    @cached_property
+    def _log_searches(self) -> DataFrame:
+        return normalize_searches(self.raw_log, self.catalog, match=self.keyword_match)
+
     @cached_property
     def searches(self) -> DataFrame:
         """Normalised searches of every landing day, each on its own day."""
-        return materialize(normalize_searches(self.raw_log, self.catalog, match=self.keyword_match),
-                           "silver_searches", partition_by="date_key")
+        return materialize(self._log_searches, "silver_searches", partition_by="date_key")
+
+    @property
+    def search_rows(self) -> DataFrame:
+        """The rows of ``searches``, for readers that need few columns or read them once."""
+        return self.searches if self._stored("searches") else self._log_searches
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -113,17 +126,17 @@ class Star:
 
     @cached_property
     def dim_category(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.category_members(self.searches), dims.CATEGORY,
+        return materialize(dims.backfill_dimension(dims.category_members(self.search_rows), dims.CATEGORY,
                                                    ledger=self.ledger))
 
     @cached_property
     def dim_platform(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.platform_members(self.searches), dims.PLATFORM,
+        return materialize(dims.backfill_dimension(dims.platform_members(self.search_rows), dims.PLATFORM,
                                                    ledger=self.ledger))
 
     @cached_property
     def dim_network(self) -> DataFrame:
-        return materialize(dims.backfill_dimension(dims.network_members(self.searches), dims.NETWORK,
+        return materialize(dims.backfill_dimension(dims.network_members(self.search_rows), dims.NETWORK,
                                                    ledger=self.ledger))
 
     @cached_property
@@ -135,7 +148,7 @@ class Star:
     @cached_property
     def dim_user(self) -> DataFrame:
         prior = read_table(self.spark, self.root, "prior_users")
-        return materialize(backfill_users(prior, self.searches))
+        return materialize(backfill_users(prior, self.search_rows))
 
     # ---- bridge and fact ----------------------------------------------
     @cached_property
@@ -156,30 +169,68 @@ class Star:
                   "dim_subscription": self.dim_subscription, "bridge_user_plan": self.bridge}
         return self.ledger, tables
 
+    def _distinct_facts(self, short_ids: bool = False) -> DataFrame:
+        return distinct_fact_rows(self.search_rows, self.dim_network, self.dim_platform, self.dim_category,
+                                  among=search_identities(self.raw_log), short_ids=short_ids)
+
+    @cached_property
+    def _log_facts(self) -> DataFrame:
+        return self._distinct_facts()
+
     @cached_property
     def fact(self) -> DataFrame:
-        return materialize(distinct_fact_rows(self.searches, self.dim_network, self.dim_platform, self.dim_category))
+        return materialize(self._log_facts)
+
+    @property
+    def fact_rows(self) -> DataFrame:
+        """The rows of ``fact``, for readers that store them elsewhere."""
+        return self.fact if self._stored("fact") else self._log_facts
+
+    @cached_property
+    def _narrow_facts(self) -> DataFrame:
+        """Submitted searches with what marts derive their columns from; time slots need no more than the hour."""
+        facts = submitted(self._distinct_facts(short_ids=True)).drop("keyword_slug", "action")
+        return materialize(facts.withColumn("datetime_log", F.date_trunc("hour", "datetime_log").cast("timestamp_ntz")), "narrow_facts")
+
+    @property
+    def report_facts(self) -> DataFrame:
+        """Submitted searches of the fact table, for marts and reports that show no event ids."""
+        return self.fact if self._stored("fact") else self._narrow_facts
 
     # ---- marts --------------------------------------------------------
+    def _search_mart(self, fact: DataFrame) -> DataFrame:
+        return mart_search_base(fact, self.dim_date, self.dim_platform, self.dim_network, self.dim_category, self.bridge)
+
     @cached_property
     def mart_search_base(self) -> DataFrame:
-        return materialize(mart_search_base(self.fact, self.dim_date, self.dim_platform,
-                                            self.dim_network, self.dim_category, self.bridge),
-                           "dmt_search_event_base")
+        return materialize(self._search_mart(self.fact), "dmt_search_event_base")
 
     @cached_property
-    def genre_rows(self) -> DataFrame:
-        """Rows of the genre mart, worked out from the search mart by whoever reads them."""
-        return mart_search_category(self.mart_search_base)
+    def mart_search_category(self) -> DataFrame:
+        return materialize(mart_search_category(self.mart_search_base), "dmt_search_event_category")
 
     @cached_property
-    def mart_search_category(self) -> DataFrame:
-        return materialize(self.genre_rows, "dmt_search_event_category")
+    def _narrow_rows(self) -> DataFrame:
+        return self._search_mart(self._narrow_facts)
+
+    @property
+    def report_rows(self) -> DataFrame:
+        """The rows of the search mart, for reports that show no event ids."""
+        return self.mart_search_base if self._stored("mart_search_base") else self._narrow_rows
+
+    @property
+    def genre_rows(self) -> DataFrame:
+        """The rows of the genre mart, for reports that show no event ids."""
+        if self._stored("mart_search_category"):
+            return self.mart_search_category
+        if self._stored("mart_search_base"):
+            return mart_search_category(self.mart_search_base)
+        return mart_search_category(self._narrow_rows, short_ids=True)
 
     @cached_property
     def mart_plan_month(self) -> DataFrame:
         """Stored whole; read back in month, plan name and type order."""
-        stored = materialize(mart_plan_month(self.fact, self.dim_date, self.bridge, self.dim_subscription),
+        stored = materialize(mart_plan_month(self.report_facts, self.dim_date, self.bridge, self.dim_subscription),
                              "dmt_search_event_plan")
         month = F.to_date(F.concat(F.lit("01/"), F.col("monthly_date_key")), "dd/MM/yyyy")
         return stored.orderBy(month, "plan_name", "plan_type")
