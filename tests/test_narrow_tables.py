@@ -38,6 +38,7 @@ def roots(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.approx_top_keywords,
     jobs.category_frequency_monthly,
+    jobs.daily_active_users,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
