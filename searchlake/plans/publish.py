@@ -158,5 +158,5 @@ def dimension_as_of(spark, root: str, as_of: str | None = None) -> DataFrame:
     from .jobs import star
 
     copy = WarehouseCopy(spark, scratch_path(spark, "user_versions"))
-    copy.publish("dim_user", user_changes(read_table(spark, root, "prior_users"), star(spark, root).searches))
+    copy.publish("dim_user", user_changes(read_table(spark, root, "prior_users"), star(spark, root).search_rows))
     return copy.read("dim_user", as_of and as_of.replace("-", ""))

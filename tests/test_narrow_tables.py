@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 from searchlake import schemas
-from searchlake.plans import jobs
+from searchlake.plans import jobs, publish
 
 LARGE = {"searches", "fact", "mart_search_base", "mart_search_category"}
 
@@ -39,6 +39,7 @@ def roots(spark, tmp_path_factory):
     jobs.approx_top_keywords,
     jobs.category_frequency_monthly,
     jobs.daily_active_users,
+    publish.dimension_as_of,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
