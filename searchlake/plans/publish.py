@@ -114,10 +114,10 @@ def publish_star(st: Star, copy: WarehouseCopy) -> None:
     """Publish every load of ``st`` and compare each table of the copy with the lake table on all columns."""
     spark, root = st.spark, st.root
     ledger, keyed = st.loaded_ledger
-    lake = keyed | {"dim_user": st.dim_user, "fact_customer_search": st.fact}
+    lake = keyed | {"dim_user": st.dim_user, "fact_customer_search": st.fact_rows}
     for name, table in lake.items():
         if name == "dim_user":
-            changes = user_changes(read_table(spark, root, "prior_users"), st.searches)
+            changes = user_changes(read_table(spark, root, "prior_users"), st.search_rows)
         elif name == "bridge_user_plan":
             changes = spell_changes(read_table(spark, root, "prior_plan_spells"), table, st.window[0])
         elif name == "fact_customer_search":

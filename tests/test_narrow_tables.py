@@ -41,6 +41,7 @@ def roots(spark, tmp_path_factory):
     jobs.daily_active_users,
     publish.dimension_as_of,
     jobs.guest_categories_by_device,
+    publish.publish_star_daily,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
