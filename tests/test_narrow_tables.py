@@ -42,6 +42,7 @@ def roots(spark, tmp_path_factory):
     publish.dimension_as_of,
     jobs.guest_categories_by_device,
     publish.publish_star_daily,
+    jobs.quality_accepted_values,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
