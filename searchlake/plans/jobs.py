@@ -437,7 +437,7 @@ NOT_NULL_COLUMNS = {
 
 def quality_not_null_marts(spark, root):
     st = star(spark, root)
-    marts = {"mart_search_base": st.mart_search_base, "mart_search_category": st.genre_rows,
+    marts = {"mart_search_base": st.report_rows, "mart_search_category": st.genre_rows,
              "mart_plan_month": st.mart_plan_month}
     return quality.check_not_null({k: (marts[k], cols) for k, cols in NOT_NULL_COLUMNS.items()})
 
