@@ -306,7 +306,7 @@ def plan_conversions(spark: SparkSession, root: str) -> DataFrame:
 
 def searcher_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Share of each week's new searchers who search again in later weeks."""
-    return audience.weekly_retention(star(spark, root).mart_search_base)
+    return audience.weekly_retention(star(spark, root).report_rows)
 
 
 def catalog_supply_demand(spark: SparkSession, root: str) -> DataFrame:

@@ -44,6 +44,7 @@ def roots(spark, tmp_path_factory):
     publish.publish_star_daily,
     jobs.quality_accepted_values,
     jobs.quality_not_null_marts,
+    jobs.searcher_retention_weekly,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
