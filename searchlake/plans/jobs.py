@@ -413,7 +413,7 @@ def match_rate_daily(spark, root):
 
 
 def title_search_trend_daily(spark, root):
-    return reports.title_search_trend_daily(star(spark, root).searches)
+    return reports.title_search_trend_daily(star(spark, root).search_rows)
 
 
 def unmatched_keywords(spark, root):
