@@ -312,7 +312,7 @@ def searcher_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
 def catalog_supply_demand(spark: SparkSession, root: str) -> DataFrame:
     """What the catalog offers against what users search, by genre, country and release year."""
     st = star(spark, root)
-    return audience.supply_demand(st.catalog, st.keyword_match, st.searches)
+    return audience.supply_demand(st.catalog, st.keyword_match, st.search_rows)
 
 
 # ---- reports -----------------------------------------------------------------

@@ -49,6 +49,7 @@ def roots(spark, tmp_path_factory):
     jobs.title_search_trend_daily,
     jobs.top_categories_by_device,
     jobs.approx_daily_active_users,
+    jobs.catalog_supply_demand,
 ])
 def test_reports_store_no_table_as_large_as_the_log(spark, roots, job):
     narrow, stored = (sorted(map(str, job(spark, root).collect())) for root in roots)
