@@ -143,12 +143,14 @@ def cosine_top1(query_weights: DataFrame, title_weights: DataFrame, titles: Data
         return v.select(doc_col, F.col("v.gram").alias("grams"), F.col("v.weight").alias("weights"))
 
     one_per_slug = titles.groupBy("title_slug").agg(F.min("title_id").alias("title_id"))
-    queries = vectors(query_weights, "query").withColumn("floor", F.lit(0.0))
+    # Weights of a query are grouped where they were made; its vector is the first thing stored.
+    queries = materialize(vectors(query_weights, "query").withColumn("floor", F.lit(0.0)), "query_vectors")
     if guesses is not None:
-        guessed = guesses.join(title_weights.withColumnRenamed("weight", "wt"), "title_id").join(query_weights, ["query", "gram"])
+        asked = queries.select("query", F.inline(F.arrays_zip("grams", "weights")).alias("gram", "weight"))
+        guessed = guesses.join(title_weights.withColumnRenamed("weight", "wt"), "title_id").join(asked, ["query", "gram"])
         floors = guessed.groupBy("query").agg(F.sum(F.col("weight") * F.col("wt")).alias("dot"))
-        queries = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("dot", "floor")).drop("dot")
-    queries = materialize(queries, "query_vectors")
+        queries = materialize(queries.join(floors, "query", "left").withColumn("floor", F.coalesce("dot", "floor")).drop("dot"),
+                              "query_vectors")
     known = materialize(vectors(title_weights, "title_id").join(one_per_slug, "title_id"), "title_vectors")
     n_q, n_t = (max(1, math.ceil(df.count() / block_rows)) for df in (queries, known))
 
@@ -237,7 +239,7 @@ def match_keywords(slugs: DataFrame, catalog: DataFrame, threshold: float = THRE
     """
     vocab, tweights = fitted if fitted is not None else fit_catalog(catalog, n_titles)
     qdocs = slugs.select(F.col("keyword_slug").alias("query"), F.col("keyword_slug").alias("slug"))
-    qweights = materialize(tfidf_weights(char_ngrams(qdocs, "query", "slug"), vocab, "query"), "query_weights")
+    qweights = tfidf_weights(char_ngrams(qdocs, "query", "slug"), vocab, "query")
     titles = catalog.select(F.col("_id").alias("title_id"), F.col("slug").alias("title_slug"),
                             F.col("title"), normalize_genres(F.col("genres")).alias("genres"))
     guesses = None

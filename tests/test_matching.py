@@ -3,7 +3,9 @@ import math
 import random
 
 import pytest
+from searchlake.operators import matching
 from searchlake.operators.matching import char_ngrams, cosine_top1, keyword_slugs, match_keywords
+from searchlake.session import materialize
 
 
 def catalog_df(spark, slugs):
@@ -108,3 +110,11 @@ def test_keywords_are_grouped_before_they_are_slugged(spark):
     assert sorted(r.keyword_slug for r in slugs.collect()) == ["ao", "none"]
     plan = slugs._jdf.queryExecution().optimizedPlan().toString()
     assert "translate" in plan and "translate" not in plan.split("Aggregate")[-1]
+
+
+def test_weights_of_keywords_are_stored_as_vectors_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(matching, "materialize", lambda df, *args: stored.append(set(df.columns)) or materialize(df, *args))
+    slugs = spark.createDataFrame([("doramon",)], "keyword_slug string")
+    assert match_keywords(slugs, catalog_df(spark, EXAMPLE)).first().title_slug == "doraemon"
+    assert {"query", "grams", "weights", "floor"} in stored and not any({"query", "gram"} <= columns for columns in stored)
